@@ -66,3 +66,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone", "UTC")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write below the shared folder."""
+    jsc = spark.sparkContext._jsc.sc()
+    if not jsc.getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/acqflow/rdd-checkpoints")
+    return jsc.getCheckpointDir().get()
