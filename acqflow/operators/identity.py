@@ -11,7 +11,9 @@ one row per map task before the shuffle and cannot overload one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 IDENTITY = ("phone_udid", "appkey")
@@ -24,16 +26,15 @@ FIRST_SEEN_COLUMNS = ("phone_udid", "appkey", "app_name", "cpid", "phone_softver
                       "arrival_ts", "seq")
 
 
-def first_seen(events: DataFrame, tie_break: tuple[str, ...] = ()) -> DataFrame:
+def first_seen(events: DataFrame, tie_break: Sequence[Column] = ()) -> DataFrame:
     """The first event of every identity, by smallest (arrival_ts, seq).
 
-    ``tie_break`` adds further ordering columns after seq for logs where
-    (arrival_ts, seq) can repeat. Exact duplicates of an event do not change the
-    result, so the input need not be de-duplicated first.
+    ``tie_break`` adds further ascending ordering expressions after seq, for
+    logs where (arrival_ts, seq) can repeat. Exact duplicates of an event do
+    not change the result, so the input need not be de-duplicated first.
     """
-    order = ("arrival_ts", "seq", *tie_break)
-    rest = [c for c in ("cpid", "phone_softversion") if c not in order]
-    first = F.min(F.struct(*order, *rest)).alias("first")
+    ties = [c.alias(f"_tie{i}") for i, c in enumerate(tie_break)]
+    first = F.min(F.struct("arrival_ts", "seq", *ties, "cpid", "phone_softversion")).alias("first")
     return (
         events.groupBy(*IDENTITY).agg(first)
         .select(*IDENTITY, F.col("appkey").alias("app_name"),
@@ -75,7 +76,7 @@ def not_in_registry(first_events: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def new_first_events(events: DataFrame, registry: DataFrame | None = None,
-                     drop_unknown: bool = True, tie_break: tuple[str, ...] = ()) -> DataFrame:
+                     drop_unknown: bool = True, tie_break: Sequence[Column] = ()) -> DataFrame:
     """First events of identities new to the registry, optionally without unknown apps."""
     firsts = first_seen(events, tie_break)
     if registry is not None:

@@ -45,6 +45,14 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 REJECTED_EVENTS_SQL = with_log() + """
 SELECT seq, arrival_ts, value FROM parsed WHERE NOT valid"""
 
+# Every identity of the parsed events once.
+DISTINCT_IDENTITIES_SQL = with_log() + """
+SELECT DISTINCT phone_udid, appkey FROM events"""
+
+# The log as delivered, duplicates included, without the message key.
+LOG_STREAM_SQL = """
+SELECT value, arrival_ts, seq FROM app_log"""
+
 
 # --- identities ----------------------------------------------------------------
 
@@ -116,6 +124,17 @@ def new_users_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_interval_counts(spark, data_dir)
 
 
+def count_new_users(events_df: DataFrame, tie_break: list | tuple = ()) -> DataFrame:
+    """Interval new-user counts of already-typed events, with no prior history.
+
+    For event sources other than the JSON log: any frame with seq, arrival_ts
+    and the four event fields. ``tie_break`` orders first events that share
+    (arrival_ts, seq).
+    """
+    firsts = identity.new_first_events(events_df, tie_break=tie_break)
+    return counts.interval_counts(firsts)
+
+
 NEW_USERS_BY_INTERVAL_SQL = with_log(interval_cte("interval_counts", "known")) + """
 SELECT * FROM interval_counts"""
 

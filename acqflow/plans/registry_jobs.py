@@ -36,6 +36,16 @@ def new_users_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 NEW_USERS_WITH_HISTORY_SQL = with_log(interval_cte("interval_counts", "fresh_known")) + """
 SELECT * FROM interval_counts"""
 
+# Registry-checked counts without the unknown-app filter.
+NEW_USERS_ALL_APPS_SQL = with_log(interval_cte("interval_counts", "fresh")) + """
+SELECT * FROM interval_counts"""
+
+# Hourly sums of the registry-checked counts.
+HOURLY_WITH_HISTORY_SQL = with_log(interval_cte("interval_counts", "fresh_known")) + """
+SELECT appkey, app_name, cpid, phone_softversion, substr(end_minute, 1, 10) AS period,
+       CAST(sum(new_users) AS BIGINT) AS new_users
+FROM interval_counts GROUP BY ALL"""
+
 
 # --- registry maintenance -------------------------------------------------------------
 
