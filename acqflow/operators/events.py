@@ -25,15 +25,25 @@ def dedupe_messages(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["seq"])
 
 
+def parsed_payloads(log: DataFrame) -> DataFrame:
+    """The log with ``_p``, the payload parsed once.
+
+    The struct comes out of a one-element ``explode``: a filter on it cannot be
+    pushed below the generator, so the JSON text is parsed once per message
+    instead of once in the filter and again in the projection.
+    """
+    return log.select("*", F.explode(F.array(parse_payload(F.col("value")))).alias("_p"))
+
+
 def classify_payloads(log: DataFrame) -> DataFrame:
     """Every message with ``valid`` (is one JSON object) and its event fields.
 
     A narrow projection: no shuffle. ``app_name`` is a copy of ``appkey``.
     """
-    parsed = parse_payload(F.col("value"))
-    return log.select(
+    parsed = F.col("_p")
+    return parsed_payloads(log.select("seq", "arrival_ts", "value")).select(
         "seq", "arrival_ts",
-        is_json_object(F.col("value"), parsed).alias("valid"),
+        F.coalesce(is_json_object(F.col("value"), parsed), F.lit(False)).alias("valid"),
         *[parsed[name].alias(name) for name in EVENT_FIELDS],
     ).withColumn("app_name", F.col("appkey"))
 
@@ -54,6 +64,6 @@ def rejected_events(log: DataFrame) -> DataFrame:
 
     Columns seq, arrival_ts and the raw value, for a rejects table.
     """
-    parsed = parse_payload(F.col("value"))
-    bad = log.filter(~F.coalesce(is_json_object(F.col("value"), parsed), F.lit(False)))
+    parsed = parsed_payloads(log.select("seq", "arrival_ts", "value"))
+    bad = parsed.filter(~F.coalesce(is_json_object(F.col("value"), F.col("_p")), F.lit(False)))
     return bad.select("seq", "arrival_ts", "value").dropDuplicates(["seq"])

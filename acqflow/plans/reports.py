@@ -204,7 +204,7 @@ def approx_distinct_identities(spark: SparkSession, data_dir: str) -> DataFrame:
                  .alias("identities")))
 
 
-APPROX_DISTINCT_IDENTITIES_SQL = with_log() + """
+EXACT_DISTINCT_IDENTITIES_SQL = with_log() + """
 SELECT appkey, strftime(make_timestamp(epoch_us(arrival_ts)), '%Y%m%d') AS day,
        CAST(count(DISTINCT (phone_udid, appkey)) AS DOUBLE) AS identities
 FROM events GROUP BY ALL"""

@@ -46,6 +46,6 @@ def read_kafka_log(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 def kafka_columns(records: DataFrame) -> DataFrame:
     """Project Kafka source rows onto the log columns."""
-    seq = F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS) | F.col("offset")
+    seq = F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS).bitwiseOR(F.col("offset"))
     return records.select(F.col("value").cast("string").alias("value"),
                           F.col("timestamp").alias("arrival_ts"), seq.alias("seq"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from acqflow.functions.json_events import EVENT_FIELDS, is_json_object, parse_payload
+from acqflow.functions.json_events import EVENT_FIELDS, is_json_object
+from acqflow.operators.events import parsed_payloads
 from acqflow.operators.identity import IDENTITY
 from acqflow.streaming.new_users import NewUserJob
 
@@ -30,8 +31,8 @@ def start_new_user_stream(job: NewUserJob, log_stream: DataFrame, checkpoint: st
 
 
 def _events(log_stream: DataFrame) -> DataFrame:
-    parsed = parse_payload(F.col("value"))
-    return log_stream.select(
+    parsed = F.col("_p")
+    return parsed_payloads(log_stream.select("seq", "arrival_ts", "value")).select(
         "seq", "arrival_ts", F.col("value"),
         F.coalesce(is_json_object(F.col("value"), parsed), F.lit(False)).alias("valid"),
         *[parsed[n].alias(n) for n in EVENT_FIELDS])

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from acqflow.functions import render
-from acqflow.functions.json_events import EVENT_FIELDS, is_json_object, parse_payload
+from acqflow.functions.json_events import EVENT_FIELDS, is_json_object
 from acqflow.functions.labels import DAY_LEN
 from acqflow.operators import counts, identity
+from acqflow.operators.events import parsed_payloads
 from acqflow.operators.interval_lines import RECORD_FIELDS
 from acqflow.operators.registry import IdentityRegistry, drop_known
 from acqflow.sinks.partitioned import overwrite_partitions, replace_partition
@@ -65,11 +66,13 @@ class NewUserJob:
 
     # -- one batch ----------------------------------------------------------------
     def process_batch(self, log: DataFrame, batch_id: int) -> None:
-        parsed_col = parse_payload(F.col("value"))
-        parsed = log.select(
+        parsed_col = F.col("_p")
+        parsed = parsed_payloads(log.select("seq", "arrival_ts", "value")).select(
             "seq", "arrival_ts",
             F.coalesce(is_json_object(F.col("value"), parsed_col), F.lit(False)).alias("valid"),
-            *[parsed_col[n].alias(n) for n in EVENT_FIELDS], "value",
+            *[parsed_col[n].alias(n) for n in EVENT_FIELDS],
+            F.when(~F.coalesce(is_json_object(F.col("value"), parsed_col), F.lit(False)),
+                   F.col("value")).alias("value"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejects = (parsed.filter(~F.col("valid")).select("seq", "arrival_ts", "value")
