@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,10 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos") ->
     The order must be total for positions to be reproducible.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    # Persisted first so the checkpoint writes the sorted rows instead of sorting again.
+    sorted_rows = df.orderBy(*order).persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     ids = ordered.select("*", F.spark_partition_id().alias("_pid"),
                          F.monotonically_increasing_id().alias("_mid"))
     # One row per partition: a bounded table, safe to sort in one task and broadcast.

@@ -164,8 +164,8 @@ FROM interval_counts GROUP BY ALL"""
 def rollup_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interval, hourly and daily totals per app and day, side by side.
 
-    The interval counts are computed once and cached for the three sums; the
-    three totals are gathered with one union and one aggregate.
+    The three inputs share the interval-count subplan, whose shuffles Spark
+    reuses; the three totals are gathered with one union and one aggregate.
     """
     interval = log_interval_counts(spark, data_dir)
     hourly = counts.hourly(interval)
@@ -215,9 +215,11 @@ def time_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TIME_LABELS_SQL = """
 WITH w AS (
-  SELECT DISTINCT make_timestamp((epoch_us(arrival_ts) // 600000000) * 600000000) AS ws FROM app_log
+  SELECT DISTINCT make_timestamp((epoch_us(arrival_ts) // 600000000) * 600000000) AS ws,
+         to_timestamp((epoch_us(arrival_ts) // 600000000) * 600) AS window_start
+  FROM app_log
 )
-SELECT ws::TIMESTAMPTZ AS window_start, strftime(ws, '%Y%m%d%H%M') AS start_minute,
+SELECT window_start, strftime(ws, '%Y%m%d%H%M') AS start_minute,
        strftime(ws + INTERVAL 9 MINUTE, '%Y%m%d%H%M') AS end_minute,
        strftime(ws + INTERVAL 9 MINUTE, '%Y%m%d%H') AS hour_label,
        strftime(ws + INTERVAL 9 MINUTE, '%Y%m%d') AS day_label,

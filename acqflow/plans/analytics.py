@@ -69,9 +69,16 @@ WHERE first IS NOT NULL AND second IS NOT NULL ORDER BY first, second"""
 
 
 def secondary_sort_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line items by supplier, then part, nulls first."""
-    items = read_table(spark, data_dir, "lineitem").select("l_suppkey", "l_partkey")
-    return items.orderBy(F.col("l_suppkey").asc_nulls_first(), F.col("l_partkey").asc_nulls_first())
+    """Line items by supplier, then part, nulls first.
+
+    Order key and line number follow as last sort keys: they do not change the
+    stated order, but they let the range partitioner split a long run of one
+    (supplier, part) pair over several tasks.
+    """
+    items = read_table(spark, data_dir, "lineitem").select(
+        "l_suppkey", "l_partkey", "l_orderkey", "l_linenumber")
+    return items.orderBy(F.col("l_suppkey").asc_nulls_first(), F.col("l_partkey").asc_nulls_first(),
+                         "l_orderkey", "l_linenumber").select("l_suppkey", "l_partkey")
 
 
 SECONDARY_SORT_LINEITEM_SQL = """
