@@ -13,7 +13,7 @@ from acqflow.operators.ordering import with_position
 from acqflow.session import run_dir
 from acqflow.sources.tables import read_lines, read_table
 
-# --- reference SQL building blocks -------------------------------------------------
+# --- DuckDB SQL building blocks ----------------------------------------------------
 
 TOKEN_RE = r"[^ \t\n\x0B\f\r]+"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the log jobs, over views named like the tables.
+"""DuckDB SQL for the log jobs, over views named like the tables.
 
 ``PARSED_LOG_CTE`` states the payload rules in SQL: one row per distinct seq,
 ``valid`` when the payload is one JSON object (unquoted field names accepted),

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every query with DuckDB SQL returns the same rows as DuckDB over the same tables."""
 
 import os
 
@@ -21,7 +21,7 @@ def _cases():
 
 @pytest.mark.parametrize("mod,name", list(_cases()))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, mod, name, scale):
+def test_matches_duckdb_sql(spark, data_root, mod, name, scale):
     data_dir = os.path.join(data_root, scale)
     if not os.path.isdir(data_dir):
         pytest.skip(f"{scale} tables not present")
