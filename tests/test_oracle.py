@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from acqflow.plans import acquisition, analytics, registry_jobs, reports, rollups
+from acqflow.plans import acquisition, analytics, quality, registry_jobs, reports, rollups
 from tests.oracle import diff, duck, spark_rows, sql_rows
 
-MODULES = (acquisition, rollups, analytics, registry_jobs, reports)
+MODULES = (acquisition, rollups, analytics, registry_jobs, reports, quality)
 
 
 def _cases():
