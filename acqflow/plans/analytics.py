@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,7 +11,7 @@ from acqflow.functions.text import _DIGITS_FROM, _DIGITS_TO, lenient_int as leni
 from acqflow.operators import ranking, words
 from acqflow.operators.ordering import with_position
 from acqflow.session import run_dir
-from acqflow.sources.tables import read_lines, read_table
+from acqflow.sources.tables import read_lines, read_table, spread_small_input, table_path
 
 # --- DuckDB SQL building blocks ----------------------------------------------------
 
@@ -116,7 +116,8 @@ WORD_COUNT_SORTED_SQL = WORD_COUNT_SQL + " ORDER BY count, word"
 
 def word_count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word frequencies over the document corpus."""
-    docs = read_table(spark, data_dir, "documents").select("text")
+    path = table_path(data_dir, "documents")
+    docs = spread_small_input(spark.read.parquet(path).select("text"), path)
     return words.word_count(docs, "text")
 
 
@@ -131,7 +132,6 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     counted = words.word_count(read_lines(spark, data_dir, "prose_lines"))
     order = [F.col("count").desc(), F.col("word").asc()]
     best = counted.orderBy(*order).limit(k)
-    from pyspark.sql import Window
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                        "word", "count")
 

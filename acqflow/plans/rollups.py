@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from acqflow.functions.labels import DAY_LEN, HOUR_LEN, period_of, validate_period
+from acqflow.functions.labels import DAY_LEN, validate_period
 from acqflow.operators import counts, interval_lines
 from acqflow.session import run_dir
 from acqflow.sinks.partitioned import read_partitioned, replace_partition

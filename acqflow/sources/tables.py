@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from acqflow.sinks.fs import total_bytes
+
 APP_LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("arrival_ts", T.TimestampType()),
@@ -23,6 +25,23 @@ REGISTRY_SCHEMA = T.StructType([
 ])
 
 
+# Inputs up to this size are spread over all task slots before per-row parsing.
+SPREAD_LIMIT_BYTES = 1 << 30
+
+
+def spread_small_input(df: DataFrame, path: str, limit: int = SPREAD_LIMIT_BYTES) -> DataFrame:
+    """Round-robin a small input over every task slot before expensive per-row work.
+
+    Parquet is split by row groups, so a file written as one row group is read
+    by a single task, which would then parse every JSON payload or tokenize every
+    document alone. Below ``limit`` bytes one small shuffle spreads that work;
+    larger inputs are returned unchanged and never pay it.
+    """
+    if total_bytes(df.sparkSession, path) <= limit:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -33,7 +52,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_app_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered log messages: seq, arrival_ts, msg_key, value."""
-    return spark.read.schema(APP_LOG_SCHEMA).parquet(table_path(data_dir, "app_log"))
+    path = table_path(data_dir, "app_log")
+    return spread_small_input(spark.read.schema(APP_LOG_SCHEMA).parquet(path), path)
 
 
 def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:

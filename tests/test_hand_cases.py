@@ -2,7 +2,7 @@
 
 import pytest
 
-from acqflow.plans import acquisition, analytics, registry_jobs, rollups
+from acqflow.plans import acquisition, analytics, rollups
 from tests.tables import hand_log, write_tables
 
 @pytest.fixture(scope="module")

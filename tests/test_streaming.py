@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from acqflow.operators import identity
 from acqflow.plans import registry_jobs
