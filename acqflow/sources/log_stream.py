@@ -33,12 +33,21 @@ def read_log_files(spark: SparkSession, path: str,
 
 def read_kafka_log(spark: SparkSession, bootstrap_servers: str, topic: str,
                    starting_offsets: str = "earliest",
-                   max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Stream of the log topic as (value, arrival_ts, seq). The message key is dropped."""
+                   max_offsets_per_trigger: int | None = None,
+                   min_partitions: int | None = None) -> DataFrame:
+    """Stream of the log topic as (value, arrival_ts, seq). The message key is dropped.
+
+    A topic has far fewer partitions than a large cluster has task slots;
+    ``min_partitions`` (default: the session's parallelism) splits each batch's
+    offset ranges into that many tasks, so payload parsing uses the whole
+    cluster without a shuffle.
+    """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets))
+              .option("startingOffsets", starting_offsets)
+              .option("minPartitions",
+                      str(min_partitions or spark.sparkContext.defaultParallelism)))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return kafka_columns(reader.load())
