@@ -2,9 +2,9 @@
 
 Examples::
 
-    spark-submit -m acqflow.cli stream --kafka broker:9092 --topic mobile_info \\
+    spark-submit --py-files acqflow.zip acqflow/cli.py stream --kafka broker:9092 --topic mobile_info \\
         --history /data/seen_identities --root /data/acqflow
-    spark-submit -m acqflow.cli rollup --lines /data/acqflow/intervals/day=20260304 \\
+    spark-submit --py-files acqflow.zip acqflow/cli.py rollup --lines /data/acqflow/intervals/day=20260304 \\
         --period 2026030412 --out /data/acqflow/hourly --rejects /data/acqflow/hourly_rejects
 """
 
