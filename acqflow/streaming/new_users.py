@@ -122,13 +122,20 @@ class NewUserJob:
         return sum_batches(self.output_rows())
 
 
+# Read-side null marker. The CSV parser already turns an unquoted empty field
+# into null; this marker only stops a quoted empty field ("") from being read
+# as null too, and a control-character string never occurs as a field.
+_NO_NULL_TEXT = "\u0000\u0000"
+
+
 def csv_options(sep: str, write: bool = True) -> dict[str, str]:
     """CSV settings that round-trip any text.
 
     Padding is kept, values holding the delimiter or quotes are quoted, null is
     written as an empty field and "" as a quoted empty field.
     """
-    return {"sep": sep, "quote": '"', "escape": '"', "nullValue": "",
+    return {"sep": sep, "quote": '"', "escape": '"',
+            "nullValue": "" if write else _NO_NULL_TEXT,
             "emptyValue": '""' if write else "", "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false"}
 
