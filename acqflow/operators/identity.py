@@ -84,15 +84,13 @@ def new_first_events(events: DataFrame, registry: DataFrame | None = None,
     return known_app_events(firsts) if drop_unknown else firsts
 
 
-def classify_messages(payloads: DataFrame, registry: DataFrame) -> DataFrame:
-    """Status of every distinct message: ``new``, ``returning`` or ``error``.
+def classify_messages(messages: DataFrame, registry: DataFrame) -> DataFrame:
+    """Status of every message: ``new``, ``returning`` or ``error``.
 
-    ``payloads`` is ``events.classify_payloads`` output. Messages are
-    de-duplicated on seq with their small columns only; the new first events are
-    found by aggregate + anti join and attached back with a join on the unique
-    seq, which cannot skew.
+    ``messages`` holds one row per seq with the columns of
+    ``events.classify_payloads``. New first events are found by aggregate and
+    anti join and attached back with a join on the unique seq, which cannot skew.
     """
-    messages = payloads.dropDuplicates(["seq"])
     valid = messages.filter("valid")
     new_seqs = not_in_registry(first_seen(valid), registry).select(
         "seq", F.lit(True).alias("is_new"))

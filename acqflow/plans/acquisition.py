@@ -11,6 +11,8 @@ from acqflow.functions.labels import (
 )
 from acqflow.operators import counts, events, identity
 from acqflow.plans.log_sql import interval_cte, with_log
+from acqflow.session import run_dir
+from acqflow.sinks.partitioned import materialize
 from acqflow.sources.tables import read_app_log, read_registry
 
 
@@ -89,11 +91,21 @@ NEW_USERS_VS_HISTORY_SQL = with_log() + """
 SELECT * FROM fresh"""
 
 
+def message_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct message with its status and event fields.
+
+    The de-duplicated, parsed messages feed two branches (first events and the
+    join back), so they are written once to the shared folder: each payload is
+    parsed once.
+    """
+    payloads = events.classify_payloads(read_app_log(spark, data_dir))
+    messages = materialize(payloads.dropDuplicates(["seq"]), run_dir(spark, "messages"))
+    return identity.classify_messages(messages, read_registry(spark, data_dir))
+
+
 def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct message labelled new, returning or error."""
-    payloads = events.classify_payloads(read_app_log(spark, data_dir))
-    return identity.classify_messages(payloads, read_registry(spark, data_dir)).select(
-        "seq", "arrival_ts", "status")
+    return message_statuses(spark, data_dir).select("seq", "arrival_ts", "status")
 
 
 CLASSIFY_EVENTS_SQL = with_log() + """
@@ -229,8 +241,7 @@ FROM w"""
 
 def event_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window: new + returning + error messages = all distinct messages."""
-    payloads = events.classify_payloads(read_app_log(spark, data_dir))
-    return counts.status_totals(identity.classify_messages(payloads, read_registry(spark, data_dir)))
+    return counts.status_totals(message_statuses(spark, data_dir))
 
 
 EVENT_STATUS_TOTALS_SQL = with_log() + """
@@ -244,8 +255,7 @@ FROM statuses GROUP BY 1"""
 
 def returning_events_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returning-user events per app, channel, version and window (marker kept)."""
-    payloads = events.classify_payloads(read_app_log(spark, data_dir))
-    statuses = identity.classify_messages(payloads, read_registry(spark, data_dir))
+    statuses = message_statuses(spark, data_dir)
     return counts.interval_counts(statuses.filter(F.col("status") == "returning"),
                                   count_name="returning_events")
 

@@ -41,3 +41,14 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
                      fmt: str = "parquet") -> DataFrame:
     """Read a partitioned output with a declared schema, partition values as given types."""
     return spark.read.schema(schema).format(fmt).load(path)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet and read it back, cutting its lineage.
+
+    For a result that several branches of one plan consume: the work behind it
+    (payload parsing, say) runs once, executors lost later re-read files instead
+    of recomputing, and readers still get column pruning.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
