@@ -48,7 +48,9 @@ class NewUserJob:
     ``sep`` is the record delimiter (tab; comma for the all-apps variant, which
     is then written as quoted CSV so delimiters inside values survive).
     ``on_registry_written`` is called after step 4, before step 5; monitoring
-    hooks use it, and it lets tests stop a run at that point.
+    hooks use it, and it lets tests stop a run at that point. With
+    ``compact_every`` = k, every k-th batch folds the committed batches before
+    it into a registry snapshot (a day of 10-minute batches is k = 144).
     """
 
     spark: SparkSession
@@ -59,6 +61,7 @@ class NewUserJob:
     sep: str = "\t"
     minutes: int = 10
     on_registry_written: Callable[[int], None] | None = None
+    compact_every: int | None = None
     registry: IdentityRegistry = field(init=False)
 
     def __post_init__(self) -> None:
@@ -98,6 +101,9 @@ class NewUserJob:
         if self.drop_unknown:
             credited = identity.known_app_events(credited)
         self.write_counts(counts.interval_counts(credited, self.minutes), batch_id)
+        # Batches before this one are committed, so they can be folded into a snapshot.
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.registry.compact(batch_id - 1)
 
     def write_counts(self, interval: DataFrame, batch_id: int) -> None:
         day = F.substring("start_minute", 1, DAY_LEN)

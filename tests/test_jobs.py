@@ -144,3 +144,50 @@ def test_batch_job_rerun_same_rows(spark, sf001, tmp_path):
     assert spark_rows(job.totals()) == spark_rows(registry_jobs.new_users_with_history(spark, sf001))
     reg = job.registry.identities()
     assert reg.count() == reg.select(*identity.IDENTITY).distinct().count()
+
+
+def test_registry_compaction_keeps_lookups(spark, tmp_path):
+    import datetime as dt
+    registry = IdentityRegistry(spark, str(tmp_path / "reg"))
+    history = spark.createDataFrame([("h1", "1001", -1), ("h1", "1001", 4), (None, "1002", 2)],
+                                    "phone_udid string, appkey string, batch_id long")
+    registry.import_history(history)
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    schema = "phone_udid string, appkey string, cpid string, phone_softversion string, arrival_ts timestamp, seq long"
+    for b, ids in enumerate([["a", "b"], ["c"], [None], ["d", ""]]):
+        registry.write_batch(b, spark.createDataFrame([(i, "1001", "c1", "1.0", t0, b) for i in ids], schema))
+    before = {n: spark_rows(registry.known_before(n)) for n in range(5)}
+    everything = spark_rows(registry.identities())
+    # An attempt that never committed is ignored by readers.
+    os.makedirs(tmp_path / "reg" / "compacted" / "upto=3-deadbeef")
+    registry.compact(1)
+    assert registry.latest_compaction()[0] == 1
+    for n in range(5):
+        assert spark_rows(registry.known_before(n)) == before[n], n
+    assert spark_rows(registry.identities()) == everything
+    assert ("h1", "1001", -1, "history") in everything
+    assert (None, "1001", 5 + 2, "log") in everything
+
+
+def test_stream_with_compaction_equals_batch(spark, sf0001, tmp_path):
+    from acqflow.streaming.jobs import start_new_user_stream
+    from acqflow.sources.log_stream import read_log_files
+    from acqflow.streaming.new_users import NewUserJob
+    from acqflow.sources.tables import APP_LOG_SCHEMA
+    root = str(tmp_path)
+    log = read_app_log(spark, sf0001)
+    # Deliver the log in four time-ordered files, one batch each.
+    order = log.orderBy("arrival_ts", "seq").collect()
+    quarter = (len(order) + 3) // 4
+    for i in range(4):
+        chunk = order[i * quarter:(i + 1) * quarter]
+        spark.createDataFrame(chunk, APP_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    job = NewUserJob(spark=spark, registry_root=f"{root}/reg", output_path=f"{root}/out",
+                     rejects_path=f"{root}/rej", compact_every=1)
+    job.registry.import_history(read_registry(spark, sf0001))
+    start_new_user_stream(job, read_log_files(spark, f"{root}/landing", 1), f"{root}/ckpt",
+                          {"availableNow": True}).awaitTermination()
+    assert job.registry.latest_compaction()[0] == 2
+    assert spark_rows(job.totals()) == spark_rows(registry_jobs.new_users_with_history(spark, sf0001))
+    reg = job.registry.identities()
+    assert reg.count() == reg.select(*identity.IDENTITY).distinct().count()
