@@ -40,8 +40,12 @@ SELECT seq, arrival_ts, phone_udid, appkey, app_name, cpid, phone_softversion FR
 
 
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that are not one JSON object, once per seq, raw value kept."""
-    return events.rejected_events(read_app_log(spark, data_dir))
+    """Messages that are not one JSON object, once per seq, raw value kept.
+
+    Written to a rejects table in the shared folder and returned from it.
+    """
+    return materialize(events.rejected_events(read_app_log(spark, data_dir)),
+                       run_dir(spark, "rejected_events"))
 
 
 REJECTED_EVENTS_SQL = with_log() + """

@@ -58,9 +58,21 @@ WITH words AS (
 
 # --- sorting -----------------------------------------------------------------------
 
+def report_invalid(lines: DataFrame, name: str) -> str:
+    """Write lines a job cannot use to a rejects folder instead of failing; returns it."""
+    path = run_dir(lines.sparkSession, f"{name}_rejects")
+    lines.write.mode("overwrite").parquet(path)
+    return path
+
+
 def secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair lines by first, then second integer; whole lines returned."""
-    return ranking.secondary_sort(read_lines(spark, data_dir, "pair_lines"))
+    """Pair lines by first, then second integer; whole lines returned.
+
+    Lines without two 32-bit integers are written to a rejects folder.
+    """
+    lines = read_lines(spark, data_dir, "pair_lines")
+    report_invalid(ranking.invalid_pair_lines(lines), "secondary_sort")
+    return ranking.secondary_sort(lines)
 
 
 SECONDARY_SORT_SQL = PAIRS_CTE + """
@@ -241,7 +253,11 @@ def invalid_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_k_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each key's three highest scores, duplicates kept."""
+    """Each key's three highest scores, duplicates kept.
+
+    Lines without an integer score are written to a rejects folder.
+    """
+    report_invalid(invalid_score_lines(spark, data_dir), "top_k_per_group")
     ranked = ranking.top_k_per_group(_valid_scores(spark, data_dir), "key", "score", 3)
     return ranked.select("key", "rank", "score")
 

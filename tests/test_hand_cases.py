@@ -135,3 +135,15 @@ def test_interval_line_validation(spark, tmp_path):
     assert valid == [(0, "app store", "1.0", 3), (5, "app store", "1.0", 3), (7, None, "", 5)]
     rejected = sorted(r.line_no for r in rollups.interval_line_rejects(spark, folder).collect())
     assert rejected == [1, 2, 3, 4, 6]
+
+
+def test_invalid_lines_are_reported(spark, lines_dir):
+    from acqflow.operators import ranking
+    from acqflow.sources.tables import read_lines
+    pairs = read_lines(spark, lines_dir, "pair_lines")
+    bad = sorted(r.line_id for r in ranking.invalid_pair_lines(pairs).collect())
+    assert bad == [6, 7, 8, 9]
+    scores = sorted(r.line_id for r in analytics.invalid_score_lines(spark, lines_dir).collect())
+    assert scores == [7, 8]
+    path = analytics.report_invalid(ranking.invalid_pair_lines(pairs), "pairs")
+    assert spark.read.parquet(path).count() == 4
