@@ -30,13 +30,24 @@ JSON_OPTIONS = {
 }
 
 
-def parse_payload(value: Column) -> Column:
-    """A struct of the four event fields, as text exactly as written.
+def payload_schema(extra_fields: tuple[str, ...] = ()) -> T.StructType:
+    """The declared payload schema, optionally with more text fields."""
+    if not extra_fields:
+        return PAYLOAD_SCHEMA
+    names = [f.name for f in PAYLOAD_SCHEMA.fields if f.name != CORRUPT_FIELD] + list(extra_fields)
+    return T.StructType([T.StructField(n, T.StringType(), True) for n in names]
+                        + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
+
+
+def parse_payload(value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
+    """A struct of the four event fields (and any ``extra_fields``), as text exactly as written.
 
     JSON strings keep case, spaces and Unicode; JSON numbers become their
     literal text (1002 gives "1002"); JSON null or a missing field gives null.
+    Every field is read as text, so an odd value in one field never makes a
+    well-formed object look corrupt.
     """
-    return F.from_json(value, PAYLOAD_SCHEMA, JSON_OPTIONS)
+    return F.from_json(value, payload_schema(extra_fields), JSON_OPTIONS)
 
 
 def is_json_object(value: Column, parsed: Column) -> Column:

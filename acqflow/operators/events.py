@@ -25,14 +25,15 @@ def dedupe_messages(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["seq"])
 
 
-def parsed_payloads(log: DataFrame) -> DataFrame:
+def parsed_payloads(log: DataFrame, extra_fields: tuple[str, ...] = ()) -> DataFrame:
     """The log with ``_p``, the payload parsed once.
 
     The struct comes out of a one-element ``explode``: a filter on it cannot be
     pushed below the generator, so the JSON text is parsed once per message
     instead of once in the filter and again in the projection.
     """
-    return log.select("*", F.explode(F.array(parse_payload(F.col("value")))).alias("_p"))
+    parsed = parse_payload(F.col("value"), extra_fields)
+    return log.select("*", F.explode(F.array(parsed)).alias("_p"))
 
 
 def classify_payloads(log: DataFrame) -> DataFrame:

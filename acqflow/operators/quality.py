@@ -62,3 +62,23 @@ def retries_by_hour(payloads: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("long").alias("payloads"),
                  F.sum("deliveries").cast("long").alias("deliveries"),
                  F.sum(F.col("deliveries") - 1).cast("long").alias("retries")))
+
+
+def clock_lag(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per app: messages with a client time, approximate median and 95th
+    percentile of arrival minus client time in seconds, the largest lag and
+    the number of messages more than a day behind.
+
+    Takes ``appkey``, ``arrival_ts`` and ``client_ts`` (the payload's ``ts``
+    text: epoch milliseconds on the client's clock).
+    """
+    client_ms = F.col("client_ts").try_cast("long")
+    lag = ((F.unix_micros("arrival_ts") - client_ms * 1000) / 1e6).alias("lag_sec")
+    lags = messages.select("appkey", lag).filter(F.col("lag_sec").isNotNull())
+    q = F.percentile_approx("lag_sec", [0.5, 0.95], accuracy)
+    return (lags.groupBy("appkey")
+            .agg(F.count(F.lit(1)).cast("long").alias("messages"), q.alias("q"),
+                 F.max("lag_sec").alias("max_lag_sec"),
+                 F.count(F.when(F.col("lag_sec") > 86_400, F.lit(1))).cast("long").alias("over_a_day"))
+            .select("appkey", "messages", F.col("q")[0].alias("p50_lag_sec"),
+                    F.col("q")[1].alias("p95_lag_sec"), "max_lag_sec", "over_a_day"))

@@ -51,3 +51,28 @@ CLIENT_RETRIES_BY_HOUR_SQL = with_log() + """
 SELECT strftime(make_timestamp(epoch_us(first_ts)), '%Y%m%d%H') AS hour, count(*) AS payloads,
        CAST(sum(deliveries) AS BIGINT) AS deliveries, CAST(sum(deliveries - 1) AS BIGINT) AS retries
 FROM per_payload GROUP BY 1"""
+
+
+def client_clock_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app: how far client clocks trail arrival time (approximate quantiles).
+
+    Devices whose clocks lag by days would mislabel any count keyed on client
+    time; arrival time is what the counts use.
+    """
+    log = events.dedupe_messages(read_app_log(spark, data_dir).select("seq", "arrival_ts", "value"))
+    parsed = events.parsed_payloads(log, extra_fields=("ts",))
+    valid = parsed.filter(F.coalesce(is_json_object(F.col("value"), F.col("_p")), F.lit(False)))
+    return quality.clock_lag(valid.select(F.col("_p.appkey").alias("appkey"), "arrival_ts",
+                                          F.col("_p.ts").alias("client_ts")))
+
+
+# Exact per-app lag figures (the job's quantiles are approximate).
+EXACT_CLOCK_LAG_SQL = with_log() + """
+, lags AS (
+  SELECT json_extract_string(obj, '$.appkey') AS appkey,
+         (epoch_us(arrival_ts) - TRY_CAST(json_extract_string(obj, '$.ts') AS BIGINT) * 1000) / 1e6 AS lag_sec
+  FROM objects WHERE valid
+)
+SELECT appkey, count(*) AS messages, max(lag_sec) AS max_lag_sec,
+       count(*) FILTER (WHERE lag_sec > 86400) AS over_a_day, list(lag_sec ORDER BY lag_sec) AS sorted_lags
+FROM lags WHERE lag_sec IS NOT NULL GROUP BY appkey"""

@@ -42,3 +42,17 @@ def test_top_channels_support_and_error(spark, sf001):
             assert cpid not in got
         if cpid in got:
             assert abs(got[cpid] - c) <= 0.001 * total
+
+
+def test_client_clock_lag_within_rank_bound(spark, sf001):
+    from acqflow.plans import quality
+    got = {r.appkey: r for r in quality.client_clock_lag(spark, sf001).collect()}
+    exact = {r[0]: r for r in duck(sf001).execute(quality.EXACT_CLOCK_LAG_SQL).fetchall()}
+    assert got.keys() == exact.keys()
+    for app, (_, n, max_lag, over_day, values) in exact.items():
+        row = got[app]
+        assert (row.messages, row.over_a_day) == (n, over_day)
+        assert abs(row.max_lag_sec - max_lag) < 1e-6
+        for q, value in ((0.5, row.p50_lag_sec), (0.95, row.p95_lag_sec)):
+            ranks = [i + 1 for i, x in enumerate(values) if abs(x - value) < 1e-6]
+            assert any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks), (app, q, value)
