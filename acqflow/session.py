@@ -32,10 +32,13 @@ def build_session(master: str | None = None, app_name: str = "acqflow",
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the runtime-settable recommended settings to an existing session."""
+    """Apply the recommended settings to an existing session.
+
+    All of them are runtime SQL settings. The state store provider only affects
+    streaming queries started from a new checkpoint: a checkpoint records the
+    provider it was started with and keeps using it.
+    """
     for key, value in RECOMMENDED_CONF.items():
-        if key.startswith("spark.sql.streaming.stateStore"):
-            continue
         spark.conf.set(key, value)
 
 
