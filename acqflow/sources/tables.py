@@ -25,20 +25,25 @@ REGISTRY_SCHEMA = T.StructType([
 ])
 
 
-# Inputs up to this size are spread over all task slots before per-row parsing.
+# Inputs up to this size are spread over task slots before per-row parsing,
+# one partition per SPREAD_CHUNK_BYTES of input.
 SPREAD_LIMIT_BYTES = 1 << 30
+SPREAD_CHUNK_BYTES = 1 << 20
 
 
 def spread_small_input(df: DataFrame, path: str, limit: int = SPREAD_LIMIT_BYTES) -> DataFrame:
-    """Round-robin a small input over every task slot before expensive per-row work.
+    """Round-robin a small input over task slots before expensive per-row work.
 
     Parquet is split by row groups, so a file written as one row group is read
     by a single task, which would then parse every JSON payload or tokenize every
-    document alone. Below ``limit`` bytes one small shuffle spreads that work;
-    larger inputs are returned unchanged and never pay it.
+    document alone. Below ``limit`` bytes one small shuffle spreads that work,
+    one partition per MiB of input and at most one per task slot; larger inputs
+    are returned unchanged and never pay it.
     """
-    if total_bytes(df.sparkSession, path) <= limit:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    size = total_bytes(df.sparkSession, path)
+    parts = min(df.sparkSession.sparkContext.defaultParallelism, -(-size // SPREAD_CHUNK_BYTES))
+    if size <= limit and parts > 1:
+        return df.repartition(parts)
     return df
 
 
