@@ -67,3 +67,17 @@ def test_sorted_interval_report_positions(spark, sf001):
                 r.phone_softversion or "")
     keys = [key(r) for r in rows]
     assert _is_sorted(keys) and len(set(keys)) == len(keys)
+
+
+def test_labels_do_not_depend_on_session_time_zone(spark, sf001):
+    key = "spark.sql.session.timeZone"
+    old = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "UTC")
+        utc = spark_rows(acquisition.new_users_by_interval(spark, sf001))
+        labels = spark_rows(acquisition.time_labels(spark, sf001).drop("window_start"))
+        spark.conf.set(key, "Asia/Shanghai")
+        assert spark_rows(acquisition.new_users_by_interval(spark, sf001)) == utc
+        assert spark_rows(acquisition.time_labels(spark, sf001).drop("window_start")) == labels
+    finally:
+        spark.conf.set(key, old)
