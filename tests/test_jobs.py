@@ -89,6 +89,7 @@ def test_attribution_insert_only(spark, tmp_path):
     path = str(tmp_path / "attr")
     import datetime as dt
     t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # Made-up identities and attributions.
     first = spark.createDataFrame([("d1", "1001", "c1", "1.0", t0), (None, "1001", "c2", "1.0", t0)], schema)
     assert insert_new_keys(spark, path, first, identity.IDENTITY, schema) == 2
     later = spark.createDataFrame([("d1", "1001", "OTHER", "9.9", t0), ("d2", "1001", "c3", "1.0", t0),
@@ -111,6 +112,7 @@ def test_snapshot_swap_is_atomic(spark, tmp_path):
 
 
 def test_interval_text_roundtrip_keeps_odd_text(spark, tmp_path):
+    # Made-up interval rows with spaces, empty and null fields.
     rows = [("1002", "1002", "app store", "1.0", "201811221200", "201811221209", 2),
             ("1002", "1002", "", None, "201811221200", "201811221209", 1),
             (None, None, "null ", " 1.0", "201811230000", "201811230009", 7)]
@@ -149,6 +151,7 @@ def test_batch_job_rerun_same_rows(spark, sf001, tmp_path):
 def test_registry_compaction_keeps_lookups(spark, tmp_path):
     import datetime as dt
     registry = IdentityRegistry(spark, str(tmp_path / "reg"))
+    # Made-up registry history and batches.
     history = spark.createDataFrame([("h1", "1001", -1), ("h1", "1001", 4), (None, "1002", 2)],
                                     "phone_udid string, appkey string, batch_id long")
     registry.import_history(history)
