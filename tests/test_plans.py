@@ -52,3 +52,25 @@ def test_secondary_sort_is_range_partitioned(spark, sf001):
 
 def test_word_count_combines_before_shuffle(spark, sf001):
     assert "partial_count" in plan(analytics.word_count(spark, sf001))
+
+
+def test_stored_output_reads_prune_partitions(spark, tmp_path):
+    from acqflow.operators import counts
+    from acqflow.plans import rollups
+    from acqflow.streaming.new_users import NewUserJob
+    # Made-up interval rows on two days.
+    rows = [("1002", "1002", "c1", "1.0", "201811221200", "201811221209", 2),
+            ("1002", "1002", "c1", "1.0", "201811230000", "201811230009", 1)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in counts.INTERVAL_COLUMNS[:-1])
+                               + ", new_users bigint")
+    job = NewUserJob(spark=spark, registry_root=str(tmp_path / "r"), output_path=str(tmp_path / "o"),
+                     rejects_path=str(tmp_path / "x"))
+    job.write_counts(df, 0)
+    text = plan(job.output_rows(days=["20181123"]))
+    assert "PartitionFilters: [isnotnull(day" in text and "20181123" in text
+    assert job.output_rows(days=["20181123"]).count() == 1
+    lines = spark.createDataFrame([("f", 0, "1002\t1002\tc1\t1.0\t201811221200\t201811221209\t2")],
+                                  "path string, line_no int, line string")
+    rollups.run_period_rollup(lines, "2018112212", str(tmp_path / "h"), str(tmp_path / "hr"))
+    text = plan(rollups.read_period_rollup(spark, str(tmp_path / "h"), "2018112212"))
+    assert "PartitionFilters: [isnotnull(day" in text and "2018112212" in text
