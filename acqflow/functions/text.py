@@ -37,12 +37,12 @@ def _unicode_digit_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-_DIGITS_FROM, _DIGITS_TO = _unicode_digit_table()
+UNICODE_DIGITS, ASCII_EQUIVALENTS = _unicode_digit_table()
 
 
 def ascii_digits(s: Column) -> Column:
     """Replace Unicode decimal digits by their ASCII equivalents."""
-    return F.translate(s, _DIGITS_FROM, _DIGITS_TO)
+    return F.translate(s, UNICODE_DIGITS, ASCII_EQUIVALENTS)
 
 
 def parse_int32(s: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from acqflow.functions import render
-from acqflow.functions.text import _DIGITS_FROM, _DIGITS_TO, lenient_int as lenient_int_col
+from acqflow.functions.text import UNICODE_DIGITS, ASCII_EQUIVALENTS, lenient_int as lenient_int_col
 from acqflow.operators import ranking, words
 from acqflow.operators.ordering import with_position
 from acqflow.session import run_dir
@@ -20,7 +20,7 @@ TOKEN_RE = r"[^ \t\n\x0B\f\r]+"
 
 def _int32_sql(expr: str) -> str:
     """SQL for the strict 32-bit parse of ``expr`` (Unicode digits allowed)."""
-    ascii_expr = f"translate({expr}, '{_DIGITS_FROM}', '{_DIGITS_TO}')"
+    ascii_expr = f"translate({expr}, '{UNICODE_DIGITS}', '{ASCII_EQUIVALENTS}')"
     return (f"CASE WHEN regexp_full_match({ascii_expr}, '[+-]?[0-9]+') "
             f"THEN TRY_CAST({ascii_expr} AS INTEGER) END")
 
