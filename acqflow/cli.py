@@ -15,6 +15,7 @@ import argparse
 from acqflow.functions.labels import validate_period
 from acqflow.plans.registry_jobs import backfill, run_batch_job
 from acqflow.plans.rollups import run_period_rollup
+from acqflow.plans.streams import rollup_stream_output
 from acqflow.operators import events
 from acqflow.session import apply_job_conf, build_session
 from acqflow.sources.log_stream import read_kafka_log, read_log_files
@@ -49,6 +50,11 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--out", required=True)
     r.add_argument("--rejects", required=True)
 
+    h = sub.add_parser("stream-rollup", help="hourly sums of the streaming job's interval output")
+    h.add_argument("--root", required=True, help="the streaming job's root folder")
+    h.add_argument("--hours", nargs="*", help="yyyyMMddHH hours to roll up (default: all)")
+    h.add_argument("--out", required=True)
+
     f = sub.add_parser("backfill", help="recompute one day's interval counts")
     f.add_argument("--log", required=True)
     f.add_argument("--history", required=True)
@@ -79,6 +85,8 @@ def main(argv: list[str] | None = None) -> None:
         lines = spark.read.text(args.lines).selectExpr(
             "input_file_name() AS path", "CAST(NULL AS INT) AS line_no", "value AS line")
         run_period_rollup(lines, args.period, args.out, args.rejects)
+    elif args.job == "stream-rollup":
+        rollup_stream_output(spark, f"{args.root}/intervals", args.out, args.hours or None)
     elif args.job == "backfill":
         log = spark.read.schema(APP_LOG_SCHEMA).parquet(args.log)
         backfill(spark, events.parse_events(log, dedupe=False),

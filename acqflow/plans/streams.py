@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acqflow.functions.labels import HOUR_LEN
+from acqflow.functions.labels import HOUR_LEN, validate_period
 from acqflow.operators import counts
 from acqflow.session import apply_job_conf, run_dir
 from acqflow.sinks.partitioned import overwrite_partitions
@@ -19,7 +19,7 @@ from acqflow.sinks.fs import list_dirs
 from acqflow.sources.log_stream import read_log_files
 from acqflow.sources.tables import read_registry, table_path
 from acqflow.streaming import jobs
-from acqflow.streaming.new_users import NewUserJob, read_records
+from acqflow.streaming.new_users import NewUserJob, read_interval_output, read_records
 from acqflow.streaming.variants import LatestBatchJob, PerBatchDirectoryJob, ProcessingTimeJob
 
 DRAIN = {"availableNow": True}
@@ -91,11 +91,8 @@ def stream_output_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame
     """Hourly rollup of the interval output the streaming job wrote, read from its folders."""
     job, root = _new_user_job(spark, "stream_output_hourly_rollup")
     run_job(spark, data_dir, job, root)
-    days = [d.split("=", 1)[1] for d in list_dirs(spark, job.output_path) if d.startswith("day=")]
-    hourly = rollup_interval_output(job.output_rows(days=days))
     out = f"{root}/hourly"
-    overwrite_partitions(hourly.withColumn("day", F.substring("period", 1, 8)), out,
-                         ["day", "period"])
+    rollup_stream_output(spark, job.output_path, out)
     return spark.read.schema(ROLLUP_SCHEMA).parquet(out).select(*counts.PERIOD_COLUMNS)
 
 
@@ -103,9 +100,24 @@ ROLLUP_SCHEMA = ("appkey string, app_name string, cpid string, phone_softversion
                  "new_users bigint, day string, period string")
 
 
-def rollup_interval_output(rows: DataFrame) -> DataFrame:
-    """Hourly sums of written interval rows; every batch's rows count."""
-    return counts.rollup(rows, HOUR_LEN)
+def rollup_stream_output(spark: SparkSession, output_path: str, out_path: str,
+                         hours: list[str] | None = None) -> None:
+    """Sum the stream's interval rows per hour and store them under ``day=/period=``.
+
+    With ``hours`` (yyyyMMddHH), only the day folders those hours fall in are
+    read and only those periods are replaced; without, every hour present.
+    Rows of all batches that wrote a window count.
+    """
+    if hours is None:
+        days = [d.split("=", 1)[1] for d in list_dirs(spark, output_path) if d.startswith("day=")]
+    else:
+        days = sorted({validate_period(h)[:8] for h in hours})
+    rows = read_interval_output(spark, output_path, days=days)
+    hourly = counts.rollup(rows, HOUR_LEN)
+    if hours is not None:
+        hourly = hourly.filter(F.col("period").isin(hours))
+    overwrite_partitions(hourly.withColumn("day", F.substring("period", 1, 8)), out_path,
+                         ["day", "period"])
 
 
 def stream_distinct_identities(spark: SparkSession, data_dir: str) -> DataFrame:

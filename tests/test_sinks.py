@@ -59,3 +59,16 @@ def test_latest_batch_replaces_previous(spark, tmp_path):
     job.write_counts(spark.createDataFrame(ODD_ROWS[2:3], COLUMNS), 1)
     back = read_records(spark, job.output_path).select(*counts.INTERVAL_COLUMNS)
     assert spark_rows(back) == spark_rows(spark.createDataFrame(ODD_ROWS[2:3], COLUMNS))
+
+
+def test_stream_output_rollup_for_chosen_hours(spark, tmp_path):
+    from acqflow.plans.streams import ROLLUP_SCHEMA, rollup_stream_output
+    job = _job(NewUserJob, spark, str(tmp_path))
+    job.write_counts(spark.createDataFrame(ODD_ROWS[:2], COLUMNS), 0)
+    job.write_counts(spark.createDataFrame(ODD_ROWS[:1] + ODD_ROWS[3:], COLUMNS), 1)
+    out = str(tmp_path / "hourly")
+    rollup_stream_output(spark, job.output_path, out, hours=["2018112212"])
+    got = spark.read.schema(ROLLUP_SCHEMA).parquet(out)
+    assert {r.period for r in got.collect()} == {"2018112212"}
+    # Both batches wrote the 12:00 window of channel "a,b": their rows add up.
+    assert {(r.cpid, r.new_users) for r in got.collect()} == {("a,b", 4), ("", 1)}
