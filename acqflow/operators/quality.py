@@ -9,7 +9,7 @@ per block), and a running maximum inside each block.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acqflow.functions.labels import HOUR_FORMAT, utc_format
@@ -49,14 +49,25 @@ def late_arrivals_by_hour(messages: DataFrame) -> DataFrame:
                  (F.max("lateness_us") / 1e6).alias("max_lateness_sec")))
 
 
+def payload_digest(value: Column) -> list[Column]:
+    """A fixed-size stand-in for a payload's text: two independent 64-bit hashes and the length.
+
+    Grouping by it shuffles about 20 bytes per message instead of the whole
+    text; two texts share it with probability around 2^-128 per pair.
+    """
+    return [F.xxhash64(value).alias("_h1"), F.xxhash64(F.lit("payload"), value).alias("_h2"),
+            F.length(value).alias("_len")]
+
+
 def retries_by_hour(payloads: DataFrame) -> DataFrame:
     """Per UTC hour of a payload's first delivery: payloads, deliveries and retries.
 
-    A retry repeats a payload's exact text under a new message position. The
-    payload text is the grouping key, combined map-side, so a payload sent
-    millions of times costs one row per task.
+    A retry repeats a payload's exact text under a new message position.
+    Payloads are grouped by their digest, combined map-side, so a payload sent
+    millions of times costs one row per task and no payload text is shuffled.
     """
-    per_payload = payloads.groupBy("value").agg(
+    per_payload = payloads.select(*payload_digest(F.col("value")), "arrival_ts") \
+        .groupBy("_h1", "_h2", "_len").agg(
         F.min("arrival_ts").alias("first_ts"), F.count(F.lit(1)).cast("long").alias("deliveries"))
     return (per_payload.groupBy(utc_format(F.col("first_ts"), HOUR_FORMAT).alias("hour"))
             .agg(F.count(F.lit(1)).cast("long").alias("payloads"),
