@@ -26,6 +26,39 @@ FIRST_SEEN_COLUMNS = ("phone_udid", "appkey", "app_name", "cpid", "phone_softver
                       "arrival_ts", "seq")
 
 
+# Non-null join keys that encode an identity exactly: each text with null as ''
+# plus whether it was null. Plain equality on them is null-safe equality on the
+# identity, and grouping by them leaves the result hash-partitioned on the very
+# keys the registry anti join uses, so that join does not shuffle it again.
+KEY_COLUMNS = ("_udid", "_udid_null", "_app", "_app_null")
+
+
+def identity_keys() -> list[Column]:
+    return [F.coalesce(F.col("phone_udid"), F.lit("")).alias("_udid"),
+            F.col("phone_udid").isNull().alias("_udid_null"),
+            F.coalesce(F.col("appkey"), F.lit("")).alias("_app"),
+            F.col("appkey").isNull().alias("_app_null")]
+
+
+def with_keys(df: DataFrame) -> DataFrame:
+    """``df`` with the identity key columns (kept if already present)."""
+    return df if set(KEY_COLUMNS) <= set(df.columns) else df.select("*", *identity_keys())
+
+
+def first_seen_keyed(events: DataFrame, tie_break: Sequence[Column] = ()) -> DataFrame:
+    """``first_seen`` with the identity key columns kept, partitioned by them."""
+    ties = [c.alias(f"_tie{i}") for i, c in enumerate(tie_break)]
+    first = F.min(F.struct("arrival_ts", "seq", *ties, "cpid", "phone_softversion")).alias("first")
+    udid = F.when(~F.col("_udid_null"), F.col("_udid"))
+    app = F.when(~F.col("_app_null"), F.col("_app"))
+    return (
+        events.select(*identity_keys(), "arrival_ts", "seq", *tie_break, "cpid", "phone_softversion")
+        .groupBy(*KEY_COLUMNS).agg(first)
+        .select(*KEY_COLUMNS, udid.alias("phone_udid"), app.alias("appkey"), app.alias("app_name"),
+                "first.cpid", "first.phone_softversion", "first.arrival_ts", "first.seq")
+    )
+
+
 def first_seen(events: DataFrame, tie_break: Sequence[Column] = ()) -> DataFrame:
     """The first event of every identity, by smallest (arrival_ts, seq).
 
@@ -33,13 +66,7 @@ def first_seen(events: DataFrame, tie_break: Sequence[Column] = ()) -> DataFrame
     logs where (arrival_ts, seq) can repeat. Exact duplicates of an event do
     not change the result, so the input need not be de-duplicated first.
     """
-    ties = [c.alias(f"_tie{i}") for i, c in enumerate(tie_break)]
-    first = F.min(F.struct("arrival_ts", "seq", *ties, "cpid", "phone_softversion")).alias("first")
-    return (
-        events.groupBy(*IDENTITY).agg(first)
-        .select(*IDENTITY, F.col("appkey").alias("app_name"),
-                "first.cpid", "first.phone_softversion", "first.arrival_ts", "first.seq")
-    )
+    return first_seen_keyed(events, tie_break).drop(*KEY_COLUMNS)
 
 
 def carries_unknown_marker(marker: str = UNKNOWN_APP_MARKER):
@@ -59,29 +86,26 @@ def known_app_events(first_events: DataFrame, marker: str = UNKNOWN_APP_MARKER)
     return first_events.filter(~carries_unknown_marker(marker))
 
 
-def identity_match(left: DataFrame, right: DataFrame):
-    """Null-safe equality on both identity columns.
+def not_in_registry(first_events: DataFrame, registry: DataFrame) -> DataFrame:
+    """Keep first events whose identity the registry does not hold (any batch).
 
-    Spark turns ``<=>`` into an equi-join on (coalesce(key, ''), isnull(key)),
-    so this stays a hash-partitioned join rather than a nested loop.
+    An equi-join on the identity key columns; when ``first_events`` comes from
+    ``first_seen_keyed`` it is already partitioned on them and only the
+    registry side is shuffled. The key columns stay on the result.
     """
-    return (left["phone_udid"].eqNullSafe(right["phone_udid"])
-            & left["appkey"].eqNullSafe(right["appkey"]))
-
-
-def not_in_registry(first_events: DataFrame, registry: DataFrame) -> DataFrame:
-    """Keep first events whose identity the registry does not hold (any batch)."""
-    seen = registry.select(*IDENTITY)
-    return first_events.join(seen, identity_match(first_events, seen), "left_anti")
+    seen = registry.select(*identity_keys())
+    return with_keys(first_events).join(seen, list(KEY_COLUMNS), "left_anti")
 
 
 def new_first_events(events: DataFrame, registry: DataFrame | None = None,
                      drop_unknown: bool = True, tie_break: Sequence[Column] = ()) -> DataFrame:
     """First events of identities new to the registry, optionally without unknown apps."""
-    firsts = first_seen(events, tie_break)
+    firsts = first_seen_keyed(events, tie_break)
     if registry is not None:
         firsts = not_in_registry(firsts, registry)
-    return known_app_events(firsts) if drop_unknown else firsts
+    if drop_unknown:
+        firsts = known_app_events(firsts)
+    return firsts.drop(*KEY_COLUMNS)
 
 
 def classify_messages(messages: DataFrame, registry: DataFrame) -> DataFrame:
@@ -92,7 +116,7 @@ def classify_messages(messages: DataFrame, registry: DataFrame) -> DataFrame:
     anti join and attached back with a join on the unique seq, which cannot skew.
     """
     valid = messages.filter("valid")
-    new_seqs = not_in_registry(first_seen(valid), registry).select(
+    new_seqs = not_in_registry(first_seen_keyed(valid), registry).select(
         "seq", F.lit(True).alias("is_new"))
     status = (F.when(~F.col("valid"), F.lit("error"))
               .when(F.col("is_new"), F.lit("new"))

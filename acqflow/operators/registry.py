@@ -193,7 +193,10 @@ def drop_known(first_events: DataFrame, known: DataFrame,
     fall back to a shuffled anti join.
     """
     if first_events.count() <= broadcast_limit:
-        keys = first_events.select(*identity.IDENTITY)
-        hits = known.join(F.broadcast(keys), identity.identity_match(known, keys), "left_semi")
-        return identity.not_in_registry(first_events, hits)
-    return identity.not_in_registry(first_events, known)
+        keys = identity.with_keys(first_events).select(*identity.KEY_COLUMNS)
+        hits = (identity.with_keys(known.select(*identity.IDENTITY))
+                .join(F.broadcast(keys), list(identity.KEY_COLUMNS), "left_semi"))
+        fresh = identity.not_in_registry(first_events, hits.select(*identity.IDENTITY))
+    else:
+        fresh = identity.not_in_registry(first_events, known)
+    return fresh.drop(*identity.KEY_COLUMNS)

@@ -87,8 +87,8 @@ SELECT * FROM known"""
 
 def new_users_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """First events of identities the registry does not hold."""
-    return identity.not_in_registry(identity.first_seen(_log_events(spark, data_dir)),
-                                    read_registry(spark, data_dir))
+    return identity.new_first_events(_log_events(spark, data_dir), read_registry(spark, data_dir),
+                                     drop_unknown=False)
 
 
 NEW_USERS_VS_HISTORY_SQL = with_log() + """

@@ -66,7 +66,7 @@ def merge_log_identities(registry: IdentityRegistry, log_events_df: DataFrame) -
     Existing rows are untouched. A rerun finds nothing new and writes nothing.
     """
     batch_id = registry.next_batch_id()
-    firsts = identity.first_seen(log_events_df)
+    firsts = identity.first_seen_keyed(log_events_df)
     fresh = drop_known(firsts, registry.known_before(batch_id)).cache()
     try:
         added = fresh.count()

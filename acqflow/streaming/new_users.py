@@ -83,7 +83,7 @@ class NewUserJob:
             replace_partition(rejects, self.rejects_path, batch_id=str(batch_id))
 
             events = parsed.filter("valid").drop("value", "valid")
-            firsts = identity.first_seen(events).persist(StorageLevel.MEMORY_AND_DISK)
+            firsts = identity.first_seen_keyed(events).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 fresh = drop_known(firsts, self.registry.known_before(batch_id))
                 self.registry.write_batch(batch_id, fresh)

@@ -74,3 +74,19 @@ def test_stored_output_reads_prune_partitions(spark, tmp_path):
     rollups.run_period_rollup(lines, "2018112212", str(tmp_path / "h"), str(tmp_path / "hr"))
     text = plan(rollups.read_period_rollup(spark, str(tmp_path / "h"), "2018112212"))
     assert "PartitionFilters: [isnotnull(day" in text and "2018112212" in text
+
+
+def test_registry_anti_join_reuses_first_event_partitioning(spark, sf001):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    old = [spark.conf.get(k) for k in keys]
+    try:
+        spark.conf.set(keys[0], "-1")
+        spark.conf.set(keys[1], "false")
+        text = plan(acquisition.new_users_vs_history(spark, sf001))
+        lines = text.splitlines()
+        join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line and "LeftAnti" in line)
+        # The first input of the join is the final aggregate itself, not a new exchange.
+        assert "Aggregate" in lines[join + 1]
+    finally:
+        for k, v in zip(keys, old):
+            spark.conf.set(k, v)
