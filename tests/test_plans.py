@@ -85,8 +85,9 @@ def test_registry_anti_join_reuses_first_event_partitioning(spark, sf001):
         text = plan(acquisition.new_users_vs_history(spark, sf001))
         lines = text.splitlines()
         join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line and "LeftAnti" in line)
-        # The first input of the join is the final aggregate itself, not a new exchange.
-        assert "Aggregate" in lines[join + 1]
+        # Below the join, the first-event side reaches its final aggregate before any exchange.
+        below = [line for line in lines[join + 1:] if "Exchange" in line or "Aggregate" in line]
+        assert "Aggregate" in below[0]
     finally:
         for k, v in zip(keys, old):
             spark.conf.set(k, v)
