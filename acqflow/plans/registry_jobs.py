@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,17 +65,22 @@ def merge_log_identities(registry: IdentityRegistry, log_events_df: DataFrame) -
     """Add the log's identities the registry lacks as one new batch; returns rows added.
 
     Existing rows are untouched. A rerun finds nothing new and writes nothing.
+    The first events are persisted: they are counted (to choose the join) and
+    then joined, and the log is parsed once for both.
     """
     batch_id = registry.next_batch_id()
-    firsts = identity.first_seen_keyed(log_events_df)
-    fresh = drop_known(firsts, registry.known_before(batch_id)).cache()
+    firsts = identity.first_seen_keyed(log_events_df).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        added = fresh.count()
-        if added:
-            registry.write_batch(batch_id, fresh)
-        return added
+        fresh = drop_known(firsts, registry.known_before(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            added = fresh.count()
+            if added:
+                registry.write_batch(batch_id, fresh)
+            return added
+        finally:
+            fresh.unpersist()
     finally:
-        fresh.unpersist()
+        firsts.unpersist()
 
 
 def registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
