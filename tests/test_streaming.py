@@ -37,7 +37,8 @@ def hand_dir(spark, tmp_path_factory):
                         seen=[("u8", "1002", -1), ("u8", "1002", 3)])
 
 
-def test_restart_with_crash_equals_batch(spark, hand_dir, tmp_path):
+@pytest.mark.parametrize("compact_every", [None, 1])
+def test_restart_with_crash_equals_batch(spark, hand_dir, tmp_path, compact_every):
     root = str(tmp_path)
     landing = f"{root}/landing"
     attempts = []
@@ -48,7 +49,8 @@ def test_restart_with_crash_equals_batch(spark, hand_dir, tmp_path):
             raise Stop("after registry write")
 
     job = NewUserJob(spark=spark, registry_root=f"{root}/registry", output_path=f"{root}/out",
-                     rejects_path=f"{root}/rejects", on_registry_written=stop_batch_one)
+                     rejects_path=f"{root}/rejects", on_registry_written=stop_batch_one,
+                     compact_every=compact_every)
     job.registry.import_history(read_registry(spark, hand_dir))
 
     def run():
