@@ -22,10 +22,6 @@ IDENTITY = ("phone_udid", "appkey")
 # app"). It can also land in the channel or version field.
 UNKNOWN_APP_MARKER = "未知应用"
 
-FIRST_SEEN_COLUMNS = ("phone_udid", "appkey", "app_name", "cpid", "phone_softversion",
-                      "arrival_ts", "seq")
-
-
 # Non-null join keys that encode an identity exactly: each text with null as ''
 # plus whether it was null. Plain equality on them is null-safe equality on the
 # identity, and grouping by them leaves the result hash-partitioned on the very

@@ -67,10 +67,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/acqflow/{name}/{uuid.uuid4().hex}"
 
 
-def session_time_zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone", "UTC")
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` write below the shared folder."""
     jsc = spark.sparkContext._jsc.sc()
