@@ -20,7 +20,9 @@ from acqflow.operators import events
 from acqflow.session import apply_job_conf, build_session
 from acqflow.sources.log_stream import read_kafka_log, read_log_files
 from acqflow.sources.tables import APP_LOG_SCHEMA, REGISTRY_SCHEMA
-from acqflow.streaming.jobs import start_new_user_stream
+from acqflow.streaming.jobs import (
+    start_new_user_stream, start_new_users_state_store, start_rejects_stream,
+)
 from acqflow.streaming.new_users import NewUserJob
 
 
@@ -37,6 +39,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--root", required=True, help="folder for registry, output, rejects, checkpoint")
     s.add_argument("--all-apps", action="store_true", help="keep unknown apps; comma records")
     s.add_argument("--trigger", default="10 minutes")
+    s.add_argument("--state-store", action="store_true",
+                   help="keep lifetime identities in the state store instead of reading the registry")
 
     b = sub.add_parser("batch", help="new-user counts over a span of log files as one batch")
     b.add_argument("--log", required=True)
@@ -74,8 +78,12 @@ def main(argv: list[str] | None = None) -> None:
         job.registry.import_history(spark.read.schema(REGISTRY_SCHEMA).parquet(args.history))
         source = (read_kafka_log(spark, args.kafka, args.topic) if args.kafka
                   else read_log_files(spark, args.landing))
-        start_new_user_stream(job, source, f"{args.root}/checkpoint",
-                              {"processingTime": args.trigger}).awaitTermination()
+        trigger = {"processingTime": args.trigger}
+        if args.state_store:
+            start_rejects_stream(source, job.rejects_path, f"{args.root}/checkpoint-rejects", trigger)
+            start_new_users_state_store(job, source, f"{args.root}/checkpoint", trigger).awaitTermination()
+        else:
+            start_new_user_stream(job, source, f"{args.root}/checkpoint", trigger).awaitTermination()
     elif args.job == "batch":
         run_batch_job(spark, spark.read.schema(APP_LOG_SCHEMA).parquet(args.log),
                       spark.read.schema(REGISTRY_SCHEMA).parquet(args.history), args.root,

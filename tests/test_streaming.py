@@ -120,3 +120,23 @@ def test_kafka_projection(spark):
     row = kafka_columns(records).first()
     assert row.value == '{"appkey":"1"}' and row.seq == (3 << 40) + 17
     assert row.arrival_ts == ts.replace(tzinfo=None)
+
+
+def test_state_store_mode_counts_the_same_identities(spark, hand_dir, tmp_path):
+    root = str(tmp_path)
+    landing = f"{root}/landing"
+    job = NewUserJob(spark=spark, registry_root=f"{root}/registry", output_path=f"{root}/out",
+                     rejects_path=f"{root}/rejects")
+    job.registry.import_history(read_registry(spark, hand_dir))
+    for rows in _chunks():
+        _stage(spark, landing, rows)
+        jobs.start_new_users_state_store(job, read_log_files(spark, landing, 1), f"{root}/ckpt",
+                                         DRAIN).awaitTermination()
+    exact = registry_jobs.new_users_with_history(spark, hand_dir)
+    assert (sum(r.new_users for r in job.totals().collect())
+            == sum(r.new_users for r in exact.collect()))
+    reg = job.registry.identities()
+    assert reg.count() == reg.select(*identity.IDENTITY).distinct().count()
+    # Identities of later batches are never credited again.
+    assert job.registry.batches().select(*identity.IDENTITY).distinct().count() == \
+        job.registry.batches().count()
