@@ -39,6 +39,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--root", required=True, help="folder for registry, output, rejects, checkpoint")
     s.add_argument("--all-apps", action="store_true", help="keep unknown apps; comma records")
     s.add_argument("--trigger", default="10 minutes")
+    s.add_argument("--available-now", action="store_true",
+                   help="process what is available, then stop (catch-up runs)")
     s.add_argument("--state-store", action="store_true",
                    help="keep lifetime identities in the state store instead of reading the registry")
 
@@ -78,10 +80,12 @@ def main(argv: list[str] | None = None) -> None:
         job.registry.import_history(spark.read.schema(REGISTRY_SCHEMA).parquet(args.history))
         source = (read_kafka_log(spark, args.kafka, args.topic) if args.kafka
                   else read_log_files(spark, args.landing))
-        trigger = {"processingTime": args.trigger}
+        trigger = {"availableNow": True} if args.available_now else {"processingTime": args.trigger}
         if args.state_store:
-            start_rejects_stream(source, job.rejects_path, f"{args.root}/checkpoint-rejects", trigger)
+            rejects = start_rejects_stream(source, job.rejects_path,
+                                           f"{args.root}/checkpoint-rejects", trigger)
             start_new_users_state_store(job, source, f"{args.root}/checkpoint", trigger).awaitTermination()
+            rejects.awaitTermination()
         else:
             start_new_user_stream(job, source, f"{args.root}/checkpoint", trigger).awaitTermination()
     elif args.job == "batch":

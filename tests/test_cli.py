@@ -41,3 +41,21 @@ def test_backfill(spark, hand_dir, tmp_path):
     got = spark_rows(read_records(spark, str(tmp_path / "bf" / "day=20181122")))
     want = spark_rows(registry_jobs.new_users_with_history(spark, hand_dir))
     assert got == want
+
+
+@pytest.mark.parametrize("mode", [[], ["--state-store"]])
+def test_stream_catch_up(spark, hand_dir, tmp_path, mode):
+    from acqflow.streaming.new_users import NewUserJob
+    landing = str(tmp_path / "landing")
+    spark.read.parquet(f"{hand_dir}/app_log.parquet").coalesce(1).write.parquet(landing)
+    root = str(tmp_path / "root")
+    cli.main(["stream", "--landing", landing, "--history", f"{hand_dir}/seen_identities.parquet",
+              "--root", root, "--available-now", *mode])
+    job = NewUserJob(spark=spark, registry_root=f"{root}/registry", output_path=f"{root}/intervals",
+                     rejects_path=f"{root}/rejects")
+    want = spark_rows(registry_jobs.new_users_with_history(spark, hand_dir))
+    if mode:
+        assert sum(r[-1] for r in spark_rows(job.totals())) == sum(r[-1] for r in want)
+    else:
+        assert spark_rows(job.totals()) == want
+    assert spark.read.parquet(job.rejects_path).select("seq").distinct().count() == 4
