@@ -1,0 +1,22 @@
+"""Console output of report lines."""
+
+from __future__ import annotations
+
+import sys
+from typing import TextIO
+
+from pyspark.sql import DataFrame
+
+
+def print_lines(df: DataFrame, column: str = "text", out: TextIO | None = None) -> int:
+    """Print one column of ``df`` line by line in the frame's order; returns lines printed.
+
+    Partitions reach the driver one at a time (``toLocalIterator``), so memory
+    is bounded by the largest partition, not the whole report.
+    """
+    out = out or sys.stdout
+    n = 0
+    for row in df.select(column).toLocalIterator(prefetchPartitions=True):
+        print(row[0], file=out)
+        n += 1
+    return n

@@ -72,3 +72,15 @@ def test_stream_output_rollup_for_chosen_hours(spark, tmp_path):
     assert {r.period for r in got.collect()} == {"2018112212"}
     # Both batches wrote the 12:00 window of channel "a,b": their rows add up.
     assert {(r.cpid, r.new_users) for r in got.collect()} == {("a,b", 4), ("", 1)}
+
+
+def test_console_lines_in_order(spark, capsys):
+    from acqflow.operators.ordering import with_position
+    from acqflow.sinks.console import print_lines
+    from pyspark.sql import functions as F
+    df = with_position(spark.range(0, 50, numPartitions=5).select(
+        F.concat(F.lit("w"), F.lpad(F.col("id").cast("string"), 2, "0")).alias("text")),
+        [F.col("text").desc()])
+    assert print_lines(df) == 50
+    lines = capsys.readouterr().out.splitlines()
+    assert lines == [f"w{i:02d}" for i in range(49, -1, -1)]
