@@ -183,6 +183,9 @@ def sink_day_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
         write_periods(hourly.filter(F.col("period") != first).unionByName(early), path)
         write_periods(hourly.filter(F.col("period") == first), path)
     interval.unpersist()
+    if first is None:
+        return spark.createDataFrame([], PERIOD_SCHEMA).select(
+            *counts.DIMENSIONS, "day", "period", "new_users")
     return spark.read.schema(PERIOD_SCHEMA).parquet(path).select(
         *counts.DIMENSIONS, "day", "period", "new_users")
 

@@ -32,6 +32,7 @@ from acqflow.operators import counts, identity
 from acqflow.operators.events import parsed_payloads
 from acqflow.operators.interval_lines import RECORD_FIELDS
 from acqflow.operators.registry import IdentityRegistry, drop_known
+from acqflow.sinks import fs
 from acqflow.sinks.partitioned import overwrite_partitions, replace_partition
 
 RECORD_SCHEMA = T.StructType([
@@ -170,6 +171,8 @@ def read_records(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
 def read_interval_output(spark: SparkSession, path: str, sep: str = "\t",
                          days: list[str] | None = None) -> DataFrame:
     """Interval rows written by ``NewUserJob``; ``days`` limits the folders read."""
+    if not any(d.startswith("day=") for d in fs.list_dirs(spark, path)):
+        return spark.createDataFrame([], CSV_RECORD_SCHEMA)
     if sep == "\t":
         rows = parse_records(spark.read.schema(RECORD_SCHEMA).text(path), sep)
     else:

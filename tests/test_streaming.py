@@ -140,3 +140,15 @@ def test_state_store_mode_counts_the_same_identities(spark, hand_dir, tmp_path):
     # Identities of later batches are never credited again.
     assert job.registry.batches().select(*identity.IDENTITY).distinct().count() == \
         job.registry.batches().count()
+
+
+def test_empty_log_gives_empty_counts(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path / "empty"), app_log=[], seen=[])
+    root = str(tmp_path / "root")
+    job = NewUserJob(spark=spark, registry_root=f"{root}/registry", output_path=f"{root}/out",
+                     rejects_path=f"{root}/rejects")
+    assert job.totals().count() == 0
+    from acqflow.plans import registry_jobs as rj
+    from acqflow.sources.tables import read_app_log
+    job = rj.run_batch_job(spark, read_app_log(spark, folder), read_registry(spark, folder), root)
+    assert job.totals().count() == 0
