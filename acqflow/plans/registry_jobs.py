@@ -50,10 +50,20 @@ FROM interval_counts GROUP BY ALL"""
 
 # --- registry maintenance -------------------------------------------------------------
 
+def compact_registry_table(table: SnapshotTable) -> int:
+    """Replace the registry table's current snapshot by its compacted form.
+
+    The compacted rows become the next snapshot; readers see the old registry
+    until that snapshot commits and the new one after, never a mix.
+    """
+    return table.write(identity.compact_registry(table.read()))
+
+
 def registry_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry compacted to one row per identity with its first batch, swapped in atomically."""
     table = SnapshotTable(spark, run_dir(spark, "registry_compaction"))
-    table.write(identity.compact_registry(read_registry(spark, data_dir)))
+    table.write(read_registry(spark, data_dir))      # the registry as it stands
+    compact_registry_table(table)
     return table.read().select("phone_udid", "appkey", "batch_id")
 
 
