@@ -85,7 +85,8 @@ def start_new_users_state_store(job: NewUserJob, log_stream: DataFrame, checkpoi
 
     Trade-off against ``start_new_user_stream``: when an identity has several
     events in the batch that first sees it, any one of them may take the credit
-    (the state store keeps the first row it is handed, not the earliest), and
+    (the state store keeps the first row it is handed, not the earliest), so the
+    channel, version, window and unknown-app filter follow that event; and
     every event is shuffled to the task owning its identity before
     de-duplication, so a hot identity's events of one batch meet on one task.
     Rejected payloads are not written here; run ``start_rejects_stream``.

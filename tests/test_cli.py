@@ -53,9 +53,12 @@ def test_stream_catch_up(spark, hand_dir, tmp_path, mode):
               "--root", root, "--available-now", *mode])
     job = NewUserJob(spark=spark, registry_root=f"{root}/registry", output_path=f"{root}/intervals",
                      rejects_path=f"{root}/rejects")
-    want = spark_rows(registry_jobs.new_users_with_history(spark, hand_dir))
     if mode:
-        assert sum(r[-1] for r in spark_rows(job.totals())) == sum(r[-1] for r in want)
+        # State-store mode fixes the new identities, not which event is credited.
+        from acqflow.operators import identity
+        from acqflow.plans import acquisition
+        want = acquisition.new_users_vs_history(spark, hand_dir).select(*identity.IDENTITY)
+        assert spark_rows(job.registry.batches().select(*identity.IDENTITY)) == spark_rows(want)
     else:
-        assert spark_rows(job.totals()) == want
+        assert spark_rows(job.totals()) == spark_rows(registry_jobs.new_users_with_history(spark, hand_dir))
     assert spark.read.parquet(job.rejects_path).select("seq").distinct().count() == 4

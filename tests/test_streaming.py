@@ -132,9 +132,12 @@ def test_state_store_mode_counts_the_same_identities(spark, hand_dir, tmp_path):
         _stage(spark, landing, rows)
         jobs.start_new_users_state_store(job, read_log_files(spark, landing, 1), f"{root}/ckpt",
                                          DRAIN).awaitTermination()
-    exact = registry_jobs.new_users_with_history(spark, hand_dir)
-    assert (sum(r.new_users for r in job.totals().collect())
-            == sum(r.new_users for r in exact.collect()))
+    # Which event of an identity's first batch is credited is not fixed, so
+    # compare the new identities, not the per-channel counts.
+    from acqflow.plans import acquisition
+    exact = acquisition.new_users_vs_history(spark, hand_dir).select(*identity.IDENTITY)
+    got = job.registry.batches().select(*identity.IDENTITY)
+    assert spark_rows(got) == spark_rows(exact)
     reg = job.registry.identities()
     assert reg.count() == reg.select(*identity.IDENTITY).distinct().count()
     # Identities of later batches are never credited again.
