@@ -36,27 +36,29 @@ def parsed_payloads(log: DataFrame, extra_fields: tuple[str, ...] = ()) -> DataF
     return log.select("*", F.explode(F.array(parsed)).alias("_p"))
 
 
-def classify_payloads(log: DataFrame) -> DataFrame:
+def classify_payloads(log: DataFrame, extra_fields: tuple[str, ...] = ()) -> DataFrame:
     """Every message with ``valid`` (is one JSON object) and its event fields.
 
-    A narrow projection: no shuffle. ``app_name`` is a copy of ``appkey``.
+    A narrow projection: no shuffle. ``app_name`` is a copy of ``appkey``;
+    ``extra_fields`` are further payload fields, as text.
     """
     parsed = F.col("_p")
-    return parsed_payloads(log.select("seq", "arrival_ts", "value")).select(
+    return parsed_payloads(log.select("seq", "arrival_ts", "value"), extra_fields).select(
         "seq", "arrival_ts",
         F.coalesce(is_json_object(F.col("value"), parsed), F.lit(False)).alias("valid"),
-        *[parsed[name].alias(name) for name in EVENT_FIELDS],
+        *[parsed[name].alias(name) for name in (*EVENT_FIELDS, *extra_fields)],
     ).withColumn("app_name", F.col("appkey"))
 
 
-def parse_events(log: DataFrame, dedupe: bool = True) -> DataFrame:
+def parse_events(log: DataFrame, dedupe: bool = True,
+                 extra_fields: tuple[str, ...] = ()) -> DataFrame:
     """Typed app events of the messages that hold a JSON object.
 
     With ``dedupe`` the result has one row per ``seq``; without it, redelivered
     copies stay, which is harmless for duplicate-insensitive steps such as
     ``first_seen`` and saves a shuffle.
     """
-    events = classify_payloads(log).filter("valid").select(*EVENT_COLUMNS)
+    events = classify_payloads(log, extra_fields).filter("valid").select(*EVENT_COLUMNS, *extra_fields)
     return events.dropDuplicates(["seq"]) if dedupe else events
 
 

@@ -41,28 +41,33 @@ def with_keys(df: DataFrame) -> DataFrame:
     return df if set(KEY_COLUMNS) <= set(df.columns) else df.select("*", *identity_keys())
 
 
-def first_seen_keyed(events: DataFrame, tie_break: Sequence[Column] = ()) -> DataFrame:
+def first_seen_keyed(events: DataFrame, tie_break: Sequence[Column] = (),
+                     carry: Sequence[str] = ()) -> DataFrame:
     """``first_seen`` with the identity key columns kept, partitioned by them."""
     ties = [c.alias(f"_tie{i}") for i, c in enumerate(tie_break)]
-    first = F.min(F.struct("arrival_ts", "seq", *ties, "cpid", "phone_softversion")).alias("first")
+    fields = ("cpid", "phone_softversion", *carry)
+    first = F.min(F.struct("arrival_ts", "seq", *ties, *fields)).alias("first")
     udid = F.when(~F.col("_udid_null"), F.col("_udid"))
     app = F.when(~F.col("_app_null"), F.col("_app"))
     return (
-        events.select(*identity_keys(), "arrival_ts", "seq", *tie_break, "cpid", "phone_softversion")
+        events.select(*identity_keys(), "arrival_ts", "seq", *ties, *fields)
         .groupBy(*KEY_COLUMNS).agg(first)
         .select(*KEY_COLUMNS, udid.alias("phone_udid"), app.alias("appkey"), app.alias("app_name"),
-                "first.cpid", "first.phone_softversion", "first.arrival_ts", "first.seq")
+                "first.cpid", "first.phone_softversion", "first.arrival_ts", "first.seq",
+                *[F.col(f"first.{c}") for c in carry])
     )
 
 
-def first_seen(events: DataFrame, tie_break: Sequence[Column] = ()) -> DataFrame:
+def first_seen(events: DataFrame, tie_break: Sequence[Column] = (),
+               carry: Sequence[str] = ()) -> DataFrame:
     """The first event of every identity, by smallest (arrival_ts, seq).
 
     ``tie_break`` adds further ascending ordering expressions after seq, for
-    logs where (arrival_ts, seq) can repeat. Exact duplicates of an event do
-    not change the result, so the input need not be de-duplicated first.
+    logs where (arrival_ts, seq) can repeat; ``carry`` names further event
+    columns to take from the first event. Exact duplicates of an event do not
+    change the result, so the input need not be de-duplicated first.
     """
-    return first_seen_keyed(events, tie_break).drop(*KEY_COLUMNS)
+    return first_seen_keyed(events, tie_break, carry).drop(*KEY_COLUMNS)
 
 
 def carries_unknown_marker(marker: str = UNKNOWN_APP_MARKER):
@@ -94,9 +99,10 @@ def not_in_registry(first_events: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def new_first_events(events: DataFrame, registry: DataFrame | None = None,
-                     drop_unknown: bool = True, tie_break: Sequence[Column] = ()) -> DataFrame:
+                     drop_unknown: bool = True, tie_break: Sequence[Column] = (),
+                     carry: Sequence[str] = ()) -> DataFrame:
     """First events of identities new to the registry, optionally without unknown apps."""
-    firsts = first_seen_keyed(events, tie_break)
+    firsts = first_seen_keyed(events, tie_break, carry)
     if registry is not None:
         firsts = not_in_registry(firsts, registry)
     if drop_unknown:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from acqflow.functions import render
 from acqflow.functions.labels import DAY_LEN, DAY_FORMAT, utc_format
-from acqflow.operators import approx, counts, events, ranking
+from acqflow.operators import approx, counts, events, identity, ranking
 from acqflow.operators.interval_lines import RECORD_FIELDS
 from acqflow.operators.ordering import with_position
 from acqflow.plans.acquisition import log_interval_counts
@@ -16,7 +16,7 @@ from acqflow.plans.log_sql import interval_cte, with_log
 from acqflow.plans.registry_jobs import NEW_USERS_WITH_HISTORY_SQL, new_users_with_history
 from acqflow.session import run_dir
 from acqflow.sinks.partitioned import overwrite_partitions
-from acqflow.sources.tables import read_app_log
+from acqflow.sources.tables import read_app_log, read_registry
 from acqflow.streaming.new_users import read_interval_output
 
 
@@ -115,6 +115,26 @@ SELECT appkey, day, cpid, new_users,
 FROM per_channel"""
 
 
+def new_users_by_network_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily new users per app and the network type (payload ``net``) of their first event.
+
+    The registry-checked new identities of the log, without unknown apps; the
+    network is taken from the same first event that decides channel and version.
+    """
+    log = read_app_log(spark, data_dir)
+    ev = events.parse_events(log, dedupe=False, extra_fields=("net",))
+    firsts = identity.new_first_events(ev, read_registry(spark, data_dir), carry=("net",))
+    day = utc_format(F.col("arrival_ts"), DAY_FORMAT).alias("day")
+    return firsts.groupBy("appkey", "net", day).agg(F.count(F.lit(1)).cast("long").alias("new_users"))
+
+
+NEW_USERS_BY_NETWORK_DAY_SQL = with_log() + """
+SELECT f.appkey, json_extract_string(o.obj, '$.net') AS net,
+       strftime(make_timestamp(epoch_us(f.arrival_ts)), '%Y%m%d') AS day, count(*) AS new_users
+FROM fresh_known f JOIN objects o ON o.seq = f.seq
+GROUP BY ALL"""
+
+
 # --- sorted listing ------------------------------------------------------------------------
 
 def sorted_interval_report(spark: SparkSession, data_dir: str) -> DataFrame:
