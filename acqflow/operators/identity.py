@@ -4,9 +4,10 @@ An identity is the pair (phone_udid, appkey), compared exactly and null-safely:
 case, spaces and Unicode matter, "" differs from null, and null equals null.
 
 All steps that group by identity are aggregates, never window functions over
-the whole group. Spark plans them as partial + final hash aggregates, so a hot
-identity (a placeholder device id shared by millions of events) is collapsed to
-one row per map task before the shuffle and cannot overload one reducer.
+the whole group. Spark plans them as partial + final aggregates (sort-based for
+the first-event struct, which spills like any sort), so a hot identity (a
+placeholder device id shared by millions of events) is collapsed to one row per
+map task before the shuffle and cannot overload one reducer.
 """
 
 from __future__ import annotations
