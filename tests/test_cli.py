@@ -62,3 +62,16 @@ def test_stream_catch_up(spark, hand_dir, tmp_path, mode):
     else:
         assert spark_rows(job.totals()) == spark_rows(registry_jobs.new_users_with_history(spark, hand_dir))
     assert spark.read.parquet(job.rejects_path).select("seq").distinct().count() == 4
+
+
+def test_stream_rollup_of_chosen_hours(spark, hand_dir, tmp_path):
+    from acqflow.plans.streams import ROLLUP_SCHEMA
+    root = str(tmp_path / "root")
+    cli.main(["batch", "--log", f"{hand_dir}/app_log.parquet",
+              "--history", f"{hand_dir}/seen_identities.parquet", "--root", root])
+    out = str(tmp_path / "hourly")
+    cli.main(["stream-rollup", "--root", root, "--hours", "2018112213", "--out", out])
+    got = {(r.appkey, r.cpid, r.period, r.new_users)
+           for r in spark.read.schema(ROLLUP_SCHEMA).parquet(out).collect()}
+    # 13:00 brings u7 on c1; u8 (13:06) is in the registry history.
+    assert got == {("1002", "c1", "2018112213", 1)}
