@@ -29,13 +29,18 @@ def _fields(sep: str):
 def with_validity(lines: DataFrame, sep: str = "\t") -> DataFrame:
     """Adds ``fields`` (split record) and ``valid`` to path, line_no, line rows."""
     f = F.col("fields")
+
+    def field(i: int):
+        # get() is null past the end, so the checks hold in any evaluation order.
+        return F.get(f, i)
+
     valid = (
         (F.size(f) == len(RECORD_FIELDS))
-        & ~f[0].startswith(ERROR_PREFIX)
-        & f[4].rlike(r"\A[0-9]{12}\z")
-        & f[5].rlike(r"\A[0-9]{12}\z")
-        & f[6].rlike(r"\A[0-9]+\z")
-        & f[6].try_cast("long").isNotNull()
+        & ~field(0).startswith(ERROR_PREFIX)
+        & field(4).rlike(r"\A[0-9]{12}\z")
+        & field(5).rlike(r"\A[0-9]{12}\z")
+        & field(6).rlike(r"\A[0-9]+\z")
+        & field(6).try_cast("long").isNotNull()
     )
     return lines.withColumn("fields", _fields(sep)).withColumn(
         "valid", F.coalesce(valid, F.lit(False)))
@@ -43,8 +48,13 @@ def with_validity(lines: DataFrame, sep: str = "\t") -> DataFrame:
 
 def valid_rows(lines: DataFrame, sep: str = "\t") -> DataFrame:
     """Typed interval rows of the well-formed records; the text ``null`` reads as null."""
+    return typed_rows(with_validity(lines, sep).filter("valid"))
+
+
+def typed_rows(checked: DataFrame) -> DataFrame:
+    """Typed columns of ``with_validity`` rows already known to be valid."""
     f = F.col("fields")
-    return with_validity(lines, sep).filter("valid").select(
+    return checked.select(
         "path", "line_no",
         *[null_from_text(F.get(f, i)).alias(name) for i, name in enumerate(RECORD_FIELDS[:4])],
         F.get(f, 4).alias("start_minute"), F.get(f, 5).alias("end_minute"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,12 +82,16 @@ def run_period_rollup(lines: DataFrame, period: str, out_path: str, rejects_path
     nothing else, so a rerun of the same period is idempotent.
     """
     validate_period(period)
-    checked = interval_lines.with_validity(lines, sep)
-    replace_partition(checked.filter(~F.col("valid")).select("path", "line_no", "line"),
-                      rejects_path, period=period)
-    rows = interval_lines.valid_rows(lines, sep)
-    summed = counts.period_rollup(rows, period).drop("period")
-    replace_partition(summed, out_path, day=period[:DAY_LEN], period=period)
+    # Both outputs come from one validated scan of the lines.
+    checked = interval_lines.with_validity(lines, sep).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        replace_partition(checked.filter(~F.col("valid")).select("path", "line_no", "line"),
+                          rejects_path, period=period)
+        rows = interval_lines.typed_rows(checked.filter("valid"))
+        summed = counts.period_rollup(rows, period).drop("period")
+        replace_partition(summed, out_path, day=period[:DAY_LEN], period=period)
+    finally:
+        checked.unpersist()
 
 
 def read_period_rollup(spark: SparkSession, out_path: str, period: str) -> DataFrame:
