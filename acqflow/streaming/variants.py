@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +27,16 @@ class PerBatchDirectoryJob(NewUserJob):
     prefix: str = "counts"
 
     def write_counts(self, interval: DataFrame, batch_id: int) -> None:
-        newest = interval.agg(F.max("end_minute")).first()[0]
-        if newest is None:
-            return
-        target = f"{self.output_path}/{self.prefix}-{newest}"
-        interval.select(render.delimited_record([F.col(c) for c in RECORD_FIELDS], self.sep)
-                        .alias("value")).write.mode("overwrite").text(target)
+        interval = interval.persist(StorageLevel.MEMORY_AND_DISK)   # named, then written
+        try:
+            newest = interval.agg(F.max("end_minute")).first()[0]
+            if newest is None:
+                return
+            target = f"{self.output_path}/{self.prefix}-{newest}"
+            interval.select(render.delimited_record([F.col(c) for c in RECORD_FIELDS], self.sep)
+                            .alias("value")).write.mode("overwrite").text(target)
+        finally:
+            interval.unpersist()
 
 
 @dataclass
