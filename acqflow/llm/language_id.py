@@ -93,7 +93,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, list[dict]]:
         """Language of most words, its score, and the spans (first word, number of words, language)."""
-        scores = self.word_scores(text or "")
+        scores = self.word_scores(text or "" if self.languages else "")
         if not scores.size:
             return UNKNOWN, 0.0, []
         labels = self.label_words(scores)

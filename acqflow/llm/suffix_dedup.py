@@ -39,43 +39,41 @@ def suffix_array(docs: DataFrame, length: int) -> DataFrame:
 
 
 class SuffixIndex:
-    """Levels of suffix arrays; level k holds 2**k batches.
+    """Suffix arrays of growing size: (number of batches, suffixes), largest first.
 
-    A new batch is scanned against all levels for suffixes that start alike. It
-    becomes level 0; before the next one comes, levels of equal size merge into
-    one of twice the size. So a suffix is rewritten a logarithmic number of
+    A new batch is scanned against all levels for suffixes that start alike, and
+    becomes the last level. Before the next one comes, levels of equal size merge
+    into one of twice the size. So a suffix is rewritten a logarithmic number of
     times, and a scan meets a logarithmic number of levels.
     """
 
     def __init__(self) -> None:
-        self.levels: dict[int, DataFrame] = {}
+        self.levels: list[tuple[int, DataFrame]] = []
         self.shared: list[DataFrame] = []
 
     def add(self, docs: DataFrame, length: int) -> DataFrame:
         """Index a batch; returns the suffixes that it shares with itself or with earlier batches."""
-        self._make_room()
+        self._merge_equal_levels()
         new = stored(suffix_array(docs, length), "suffix-level")
-        seen = [level.select("suffix", F.lit(0).alias("new")) for level in self.levels.values()]
+        seen = [level.select("suffix", F.lit(0).alias("new")) for _, level in self.levels]
         both = reduce(DataFrame.unionByName, seen, new.select("suffix", F.lit(1).alias("new")))
         shared = stored(both.groupBy("suffix").agg(F.count(F.lit(1)).alias("n"), F.max("new").alias("new"))
                         .filter("n > 1 AND new = 1").select("suffix"), "shared-suffixes")
-        self.levels[0] = new
+        self.levels.append((1, new))
         self.shared.append(shared)
         return shared
 
-    def _make_room(self) -> None:
-        level, carried = 0, self.levels.pop(0, None)
-        while carried is not None:
-            level += 1
-            other = self.levels.pop(level, None)
-            if other is None:
-                self.levels[level] = carried if level == 1 else stored(carried.sortWithinPartitions("suffix"), "suffix-level")
-                return
-            carried = carried.unionByName(other)
+    def _merge_equal_levels(self) -> None:
+        size, merged = self.levels.pop() if self.levels else (0, None)
+        alone = True
+        while self.levels and self.levels[-1][0] == size:
+            merged, size, alone = merged.unionByName(self.levels.pop()[1]), 2 * size, False
+        if merged is not None:
+            self.levels.append((size, merged if alone else stored(merged.sortWithinPartitions("suffix"), "suffix-level")))
 
     def matches(self) -> DataFrame:
         """All indexed suffixes that some other one starts like."""
-        rows = reduce(DataFrame.unionByName, self.levels.values())
+        rows = reduce(DataFrame.unionByName, [level for _, level in self.levels])
         return rows.join(reduce(DataFrame.unionByName, self.shared).distinct(), "suffix", "left_semi")
 
 

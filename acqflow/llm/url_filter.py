@@ -41,8 +41,8 @@ def judge(pages: DataFrame, listed: DataFrame) -> DataFrame:
     keys = stored(keys.filter("key IS NOT NULL").groupBy("key").agg(F.min("verdict").alias("verdict"),
                                                                   F.max("labels").alias("labels"),
                                                                   F.max("levels").alias("levels")), "listed-urls")
-    deepest = keys.agg(F.coalesce(F.max("labels"), F.lit(0)).alias("labels"),
-                       F.coalesce(F.max("levels"), F.lit(0)).alias("levels")).first()
+    deepest = keys.agg(F.coalesce(F.max("labels"), F.lit(1)).alias("labels"),
+                       F.coalesce(F.max("levels"), F.lit(1)).alias("levels")).first()
     spread = "xxhash64(key, 'bits')"
     word = " | ".join(f"shiftleft(1L, CAST(shiftrightunsigned({spread}, {6 * i}) & 63 AS INT))" for i in range(BITS_PER_KEY))
     block = f"pmod(xxhash64(key), {FILTER_BLOCKS})"
