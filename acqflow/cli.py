@@ -4,7 +4,7 @@ Examples::
 
     spark-submit --py-files acqflow.zip acqflow/cli.py stream --kafka broker:9092 --topic mobile_info \\
         --history /data/seen_identities --root /data/acqflow
-    spark-submit --py-files acqflow.zip acqflow/cli.py rollup --lines /data/acqflow/intervals/day=20260304 \\
+    spark-submit --py-files acqflow.zip acqflow/cli.py rollup --lines /data/acqflow/intervals/batch_id=*/day=20260304 \\
         --period 2026030412 --out /data/acqflow/hourly --rejects /data/acqflow/hourly_rejects
 """
 
@@ -34,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     src = s.add_mutually_exclusive_group(required=True)
     src.add_argument("--kafka", help="bootstrap servers")
     src.add_argument("--landing", help="folder of Parquet log files")
-    s.add_argument("--topic", default="mobile_info")
+    s.add_argument("--topic", help="required with --kafka")
     s.add_argument("--history", required=True, help="Parquet registry history to import once")
     s.add_argument("--root", required=True, help="folder for registry, output, rejects, checkpoint")
     s.add_argument("--all-apps", action="store_true", help="keep unknown apps; comma records")
@@ -48,7 +48,8 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--log", required=True)
     b.add_argument("--history", required=True)
     b.add_argument("--root", required=True)
-    b.add_argument("--batch-id", type=int, default=0)
+    b.add_argument("--batch-id", type=int, required=True,
+                   help="number of this span of the log; a rerun with the same number replaces it")
 
     r = sub.add_parser("rollup", help="sum one day or hour of interval records")
     r.add_argument("--lines", required=True, help="text interval records to read")
@@ -70,7 +71,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.job == "stream" and args.kafka and not args.topic:
+        parser.error("--kafka needs --topic")
     spark = build_session(app_name=f"acqflow-{args.job}")
     apply_job_conf(spark)
     if args.job == "stream":

@@ -10,20 +10,10 @@ from pyspark.sql import types as T
 # channel and app version. Every other payload field is ignored.
 EVENT_FIELDS = ("phone_udid", "appkey", "cpid", "phone_softversion")
 
-CORRUPT_FIELD = "_corrupt_record"
-
-# Declared payload schema: four nullable text fields plus the column Spark fills
-# with the raw text of a payload it cannot parse. No schema inference happens.
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType(), True) for name in EVENT_FIELDS]
-    + [T.StructField(CORRUPT_FIELD, T.StringType(), True)]
-)
-
 # Unquoted field names are tolerated because older clients emit them; anything
 # else that is not strict JSON (single quotes, NaN, comments) is a bad record.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "allowUnquotedFieldNames": "true",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -31,34 +21,33 @@ JSON_OPTIONS = {
 
 
 def payload_schema(extra_fields: tuple[str, ...] = ()) -> T.StructType:
-    """The declared payload schema, optionally with more text fields."""
-    if not extra_fields:
-        return PAYLOAD_SCHEMA
-    names = [f.name for f in PAYLOAD_SCHEMA.fields if f.name != CORRUPT_FIELD] + list(extra_fields)
-    return T.StructType([T.StructField(n, T.StringType(), True) for n in names]
-                        + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
+    """The event fields, optionally with more of them, all as nullable text; nothing is inferred."""
+    return T.StructType([T.StructField(n, T.StringType(), True) for n in (*EVENT_FIELDS, *extra_fields)])
 
 
-def parse_payload(value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
-    """A struct of the four event fields (and any ``extra_fields``), as text exactly as written.
+def _as_written(value: Column, field: str, parsed: Column) -> Column:
+    """A parsed field, with a decimal number's digits as the payload has them.
 
-    JSON strings keep case, spaces and Unicode; JSON numbers become their
-    literal text (1002 gives "1002"); JSON null or a missing field gives null.
-    Every field is read as text, so an odd value in one field never makes a
-    well-formed object look corrupt.
+    The parser writes 2.10 as 2.1 and 1e3 as 1000.0. The payload's own text is
+    taken where it is the same number.
     """
-    return F.from_json(value, payload_schema(extra_fields), JSON_OPTIONS)
+    raw = F.regexp_extract(value, rf'"?\b{field}"?\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(parsed.rlike(r"^-?[0-9]+(\.|[0-9.]*E)") & (raw.try_cast("double") == parsed.try_cast("double")),
+                  raw).otherwise(parsed)
 
 
-def is_json_object(value: Column, parsed: Column) -> Column:
-    """True when ``value`` holds one well-formed JSON object.
+def parse_payload(value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
+    """A struct of the four event fields (and any ``extra_fields``), as text exactly as written.
 
-    Null, empty and blank payloads parse to a null struct; truncated text,
-    arrays, scalars and plain text fill the corrupt-record field. Text trailing
-    after a closing brace is also refused.
+    Null unless ``value`` is one well-formed JSON object: read as the content of an
+    array, it has to give exactly one. So empty text, truncated text, arrays,
+    scalars, several objects and text after the object are all refused. JSON
+    strings keep case, spaces and Unicode; JSON numbers keep their literal text;
+    JSON null or a missing field gives null.
     """
-    return (
-        parsed.isNotNull()
-        & parsed[CORRUPT_FIELD].isNull()
-        & value.rlike(r"\}[ \t\n\r]*\z")
-    )
+    schema = payload_schema(extra_fields)
+    closed = F.when(value.rlike(r"\}[ \t\n\r]*\z"), value)  # else a stray bracket could end the array early
+    objects = F.from_json(F.concat(F.lit("["), closed, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+    single = F.get(F.filter(F.array(objects), lambda found: F.size(found) == 1), F.lit(0))
+    return F.get(F.transform(single, lambda p: F.when(p.isNotNull(), F.struct(
+        *[_as_written(value, n, p[n]).alias(n) for n in schema.names]))), F.lit(0))

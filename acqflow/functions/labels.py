@@ -26,8 +26,16 @@ def interval_start(ts: Column, minutes: int = 10) -> Column:
 
 
 def utc_format(ts: Column, fmt: str) -> Column:
-    """Render a timestamp in UTC with a datetime pattern."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), fmt)
+    """The leading digits of a timestamp's UTC date and time that ``fmt`` names.
+
+    Built from a time without zone, so that no clock change of the session's
+    zone can move it.
+    """
+    if not SECOND_FORMAT.startswith(fmt):
+        raise ValueError(f"labels are leading parts of {SECOND_FORMAT}, got {fmt!r}")
+    since = F.make_dt_interval(secs=F.floor(F.unix_micros(ts) / 1_000_000).cast("decimal(18,6)"))
+    clock = F.lit("1970-01-01").cast("timestamp_ntz") + since
+    return F.substring(F.translate(clock.cast("string"), "-: ", ""), 1, len(fmt))
 
 
 def minute_label(ts: Column) -> Column:

@@ -9,10 +9,31 @@ from pyspark.sql import functions as F
 
 NULL_TEXT = "null"
 
+# How stored records write characters that would end a field or a line, and a
+# text that reads like a missing value. The backslash comes first, and last when reading.
+ESCAPES = (("\\", "\\0"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"))
+NULL_WORD = "\\z"
+
+
+def escaped(text: Column) -> Column:
+    """``text`` without tabs, line breaks or a bare ``null``; ordinary text is unchanged."""
+    out = text
+    for plain, written in ESCAPES:
+        out = F.replace(out, F.lit(plain), F.lit(written))
+    return F.when(text == NULL_TEXT, F.lit(NULL_WORD)).otherwise(out)
+
+
+def unescaped(field: Column) -> Column:
+    """The text that ``escaped`` wrote."""
+    out = field
+    for plain, written in reversed(ESCAPES):
+        out = F.replace(out, F.lit(written), F.lit(plain))
+    return F.when(field == NULL_WORD, F.lit(NULL_TEXT)).otherwise(out)
+
 
 def delimited_record(cols: Sequence[Column], sep: str = "\t") -> Column:
-    """One text record of the columns, a null field written as ``null``."""
-    return F.concat_ws(sep, *[F.coalesce(c.cast("string"), F.lit(NULL_TEXT)) for c in cols])
+    """One text record of the columns, escaped, a null field written as ``null``."""
+    return F.concat_ws(sep, *[F.coalesce(escaped(c.cast("string")), F.lit(NULL_TEXT)) for c in cols])
 
 
 def split_record(line: Column, sep: str = "\t") -> Column:

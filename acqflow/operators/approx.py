@@ -1,20 +1,9 @@
-"""Bounded-memory summaries: distinct counts, quantiles and heavy hitters.
-
-Distinct counts and quantiles use Spark's built-in HyperLogLog++ and
-Greenwald-Khanna aggregates. Heavy hitters use a Misra-Gries summary: each
-partition keeps at most k counters (``mapInPandas`` over Arrow batches), and
-the partition summaries are merged with one small aggregate. Every estimate is
-at most N/(k+1) below the true count, where N is the number of rows.
-"""
+"""Bounded-memory summaries from Spark's own sketches: distinct counts, quantiles and heavy hitters."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct(col: Column, rsd: float = 0.01) -> Column:
@@ -27,52 +16,13 @@ def approx_quantiles(col: Column, probs: list[float], accuracy: int = 10_000) ->
     return F.percentile_approx(col, probs, accuracy)
 
 
-_NULL_KEY = "\u0000null"  # stands for SQL NULL inside pandas, where None and NaN blur
-
-_SUMMARY_SCHEMA = T.StructType([T.StructField("key", T.StringType()),
-                                T.StructField("count", T.LongType()),
-                                T.StructField("is_total", T.BooleanType())])
-
-
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary with at most k counters, plus the row count."""
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        n = 0
-        for pdf in batches:
-            keys = pdf["key"].astype(object).where(pdf["key"].notna(), _NULL_KEY)
-            n += len(keys)
-            for key, c in keys.value_counts().items():
-                counters[key] = counters.get(key, 0) + int(c)
-            if len(counters) > k:
-                # Subtract the (k+1)-th largest count from all and keep positives.
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {key: c - cut for key, c in counters.items() if c > cut}
-        keys = [None if key == _NULL_KEY else key for key in counters]
-        yield pd.DataFrame({"key": keys + [None],
-                            "count": pd.Series(list(counters.values()) + [n], dtype="int64"),
-                            "is_total": [False] * len(keys) + [True]})
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, key: str, support: float, k: int) -> DataFrame:
-    """Keys whose estimated count is at least ``support`` times the row count N.
+def heavy_hitters(df: DataFrame, key: str, support: float, most: int, counters: int) -> DataFrame:
+    """Keys with at least ``support`` of all rows: ``key`` and ``estimate``.
 
-    Returns ``key`` and ``estimate``, an undercount by at most N/(k+1). Each
-    partition summary holds at most k keys, so the merge moves at most
-    partitions x (k + 1) rows, whatever the data size.
+    One aggregate keeps up to ``counters`` counters and reports the ``most`` largest;
+    at most 1 / ``support`` keys can qualify, so ``most`` has to exceed that.
     """
-    parts = (df.select(F.col(key).cast("string").alias("key"))
-             .mapInPandas(_misra_gries(k), _SUMMARY_SCHEMA).persist())
-    try:
-        rows = parts.filter("is_total").agg(F.sum("count")).first()[0] or 0
-        # Bounded by partitions x k rows; stays cached for the returned plan.
-        merged = (parts.filter(~F.col("is_total")).groupBy("key")
-                  .agg(F.sum("count").alias("count")).persist())
-        # Merging summaries: subtract the (k+1)-th largest merged counter.
-        top = merged.orderBy(F.col("count").desc()).limit(k + 1).collect()
-        cut = top[k]["count"] if len(top) > k else 0
-        est = merged.select("key", (F.col("count") - F.lit(cut)).alias("estimate"))
-        return est.filter((F.col("estimate") > 0) & (F.col("estimate") >= F.lit(support * rows)))
-    finally:
-        parts.unpersist()
+    found = df.agg(F.expr(f"approx_top_k({key}, {most}, {counters})").alias("top"), F.count(F.lit(1)).alias("rows"))
+    top = found.select("rows", F.explode("top").alias("top"))
+    return top.filter(F.col("top.count") >= F.col("rows") * support).select(
+        F.col("top.item").alias("key"), F.col("top.count").alias("estimate"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acqflow.functions.json_events import EVENT_FIELDS, is_json_object, parse_payload
+from acqflow.functions.json_events import EVENT_FIELDS, parse_payload
 
 EVENT_COLUMNS = ("seq", "arrival_ts", "phone_udid", "appkey", "app_name", "cpid",
                  "phone_softversion")
@@ -45,7 +45,7 @@ def classify_payloads(log: DataFrame, extra_fields: tuple[str, ...] = ()) -> Dat
     parsed = F.col("_p")
     return parsed_payloads(log.select("seq", "arrival_ts", "value"), extra_fields).select(
         "seq", "arrival_ts",
-        F.coalesce(is_json_object(F.col("value"), parsed), F.lit(False)).alias("valid"),
+        parsed.isNotNull().alias("valid"),
         *[parsed[name].alias(name) for name in (*EVENT_FIELDS, *extra_fields)],
     ).withColumn("app_name", F.col("appkey"))
 
@@ -68,5 +68,5 @@ def rejected_events(log: DataFrame) -> DataFrame:
     Columns seq, arrival_ts and the raw value, for a rejects table.
     """
     parsed = parsed_payloads(log.select("seq", "arrival_ts", "value"))
-    bad = parsed.filter(~F.coalesce(is_json_object(F.col("value"), F.col("_p")), F.lit(False)))
+    bad = parsed.filter(F.col("_p").isNull())
     return bad.select("seq", "arrival_ts", "value").dropDuplicates(["seq"])

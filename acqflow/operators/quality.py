@@ -84,7 +84,7 @@ def clock_lag(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     text: epoch milliseconds on the client's clock).
     """
     client_ms = F.col("client_ts").try_cast("long")
-    lag = ((F.unix_micros("arrival_ts") - client_ms * 1000) / 1e6).alias("lag_sec")
+    lag = ((F.unix_micros("arrival_ts") - F.try_multiply(client_ms, F.lit(1000))) / 1e6).alias("lag_sec")
     lags = messages.select("appkey", lag).filter(F.col("lag_sec").isNotNull())
     q = F.percentile_approx("lag_sec", [0.5, 0.95], accuracy)
     return (lags.groupBy("appkey")

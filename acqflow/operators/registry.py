@@ -22,13 +22,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from acqflow.operators import identity
 from acqflow.sinks import fs
-from acqflow.sinks.partitioned import replace_partition
+from acqflow.sinks.partitioned import overwrite_partitions, replace_partition
 
 BATCH_SCHEMA = T.StructType([
     T.StructField("phone_udid", T.StringType()),
@@ -46,11 +46,6 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
-# Largest number of batch identities sent to every executor as a hash table
-# when probing the registry; above it the lookup is a shuffled anti join.
-BROADCAST_IDENTITY_LIMIT = 2_000_000
-
-
 COMPACTED_SCHEMA = T.StructType([
     T.StructField("phone_udid", T.StringType()),
     T.StructField("appkey", T.StringType()),
@@ -70,13 +65,15 @@ class IdentityRegistry:
 
     # -- writing ----------------------------------------------------------------
     def import_history(self, history: DataFrame, replace: bool = False) -> None:
-        """Store compacted history once; an existing import is kept unless ``replace``.
+        """Store compacted history once; a finished import is kept unless ``replace``.
+
+        An import that was stopped has no ``_SUCCESS`` marker and is done again.
 
         The largest batch id of the raw import is kept too (one row), so ids
         given to new identities exceed every imported id, including ids that
         compaction dropped in favour of an identity's smaller one.
         """
-        if replace or not fs.exists(self.spark, self.history_path):
+        if replace or not fs.exists(self.spark, f"{self.history_path}/_SUCCESS"):
             history.agg(F.max("batch_id").alias("max_batch_id")).coalesce(1) \
                 .write.mode("overwrite").parquet(self.history_max_path)
             identity.compact_registry(history).write.mode("overwrite").parquet(self.history_path)
@@ -88,6 +85,13 @@ class IdentityRegistry:
             F.col("arrival_ts").alias("first_ts"), "seq")
         replace_partition(rows, self.batches_path, batch_id=str(batch_id))
 
+    def write_batches(self, first_events: DataFrame, batch_id: Column) -> None:
+        """Register new first events as many batches in one write, each under its own ``batch_id``."""
+        rows = first_events.select(
+            "phone_udid", "appkey", "cpid", "phone_softversion",
+            F.col("arrival_ts").alias("first_ts"), "seq", batch_id.alias("batch_id"))
+        overwrite_partitions(rows, self.batches_path, ["batch_id"])
+
     def compact(self, upto: int) -> str:
         """Write history plus batches up to ``upto`` as one snapshot; returns its folder.
 
@@ -182,21 +186,6 @@ class IdentityRegistry:
             .otherwise(F.lit("log")).alias("source"))
 
 
-def drop_known(first_events: DataFrame, known: DataFrame,
-               broadcast_limit: int = BROADCAST_IDENTITY_LIMIT) -> DataFrame:
-    """Anti join of a batch's first events against a (large) registry.
-
-    When the batch holds at most ``broadcast_limit`` identities (counted, not
-    guessed), the registry is first semi-joined to the broadcast batch keys, so
-    the registry is scanned but never shuffled; only the matches, at most one
-    per batch identity, meet the batch in the final anti join. Larger batches
-    fall back to a shuffled anti join.
-    """
-    if first_events.count() <= broadcast_limit:
-        keys = identity.with_keys(first_events).select(*identity.KEY_COLUMNS)
-        hits = (identity.with_keys(known.select(*identity.IDENTITY))
-                .join(F.broadcast(keys), list(identity.KEY_COLUMNS), "left_semi"))
-        fresh = identity.not_in_registry(first_events, hits.select(*identity.IDENTITY))
-    else:
-        fresh = identity.not_in_registry(first_events, known)
-    return fresh.drop(*identity.KEY_COLUMNS)
+def drop_known(first_events: DataFrame, known: DataFrame) -> DataFrame:
+    """First events whose identity is not in ``known``; Spark picks the join by measured bytes."""
+    return identity.not_in_registry(first_events, known).drop(*identity.KEY_COLUMNS)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acqflow.functions.json_events import is_json_object
 from acqflow.operators import events, quality
 from acqflow.plans.log_sql import with_log
 from acqflow.sources.tables import read_app_log
@@ -40,7 +39,7 @@ def client_retries_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of first delivery: distinct payloads, deliveries and client retries."""
     log = events.dedupe_messages(read_app_log(spark, data_dir).select("seq", "arrival_ts", "value"))
     parsed = events.parsed_payloads(log)
-    valid = parsed.filter(F.coalesce(is_json_object(F.col("value"), F.col("_p")), F.lit(False)))
+    valid = parsed.filter(F.col("_p").isNotNull())
     return quality.retries_by_hour(valid.select("value", "arrival_ts"))
 
 
@@ -61,7 +60,7 @@ def client_clock_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = events.dedupe_messages(read_app_log(spark, data_dir).select("seq", "arrival_ts", "value"))
     parsed = events.parsed_payloads(log, extra_fields=("ts",))
-    valid = parsed.filter(F.coalesce(is_json_object(F.col("value"), F.col("_p")), F.lit(False)))
+    valid = parsed.filter(F.col("_p").isNotNull())
     return quality.clock_lag(valid.select(F.col("_p.appkey").alias("appkey"), "arrival_ts",
                                           F.col("_p.ts").alias("client_ts")))
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from acqflow.functions import render
-from acqflow.functions.labels import HOUR_FORMAT, utc_format
+from acqflow.functions.labels import HOUR_FORMAT, utc_format, validate_period
 from acqflow.operators import counts, events, identity
 from acqflow.operators.registry import IdentityRegistry, drop_known
 from acqflow.plans.log_sql import interval_cte, with_log
@@ -75,22 +77,17 @@ def merge_log_identities(registry: IdentityRegistry, log_events_df: DataFrame) -
     """Add the log's identities the registry lacks as one new batch; returns rows added.
 
     Existing rows are untouched. A rerun finds nothing new and writes nothing.
-    The first events are persisted: they are counted (to choose the join) and
-    then joined, and the log is parsed once for both.
     """
     batch_id = registry.next_batch_id()
-    firsts = identity.first_seen_keyed(log_events_df).persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = drop_known(identity.first_seen_keyed(log_events_df), registry.known_before(batch_id))
+    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fresh = drop_known(firsts, registry.known_before(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            added = fresh.count()
-            if added:
-                registry.write_batch(batch_id, fresh)
-            return added
-        finally:
-            fresh.unpersist()
+        added = fresh.count()
+        if added:
+            registry.write_batch(batch_id, fresh)
+        return added
     finally:
-        firsts.unpersist()
+        fresh.unpersist()
 
 
 def registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +121,7 @@ SELECT phone_udid, appkey, cpid, phone_softversion, arrival_ts AS first_ts FROM
 # --- batch job and backfill -------------------------------------------------------------
 
 def run_batch_job(spark: SparkSession, log: DataFrame, history: DataFrame, root: str,
-                  batch_id: int = 0) -> NewUserJob:
+                  batch_id: int) -> NewUserJob:
     """The new-user job over a span of log files as one batch with id ``batch_id``."""
     apply_job_conf(spark)
     job = NewUserJob(spark=spark, registry_root=f"{root}/registry",
@@ -137,7 +134,7 @@ def run_batch_job(spark: SparkSession, log: DataFrame, history: DataFrame, root:
 def batch_new_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the new-user job over all of the log, read back from its output."""
     job = run_batch_job(spark, read_app_log(spark, data_dir), read_registry(spark, data_dir),
-                        run_dir(spark, "batch_new_users_job"))
+                        run_dir(spark, "batch_new_users_job"), batch_id=0)
     return job.totals()
 
 
@@ -151,11 +148,14 @@ def backfill(spark: SparkSession, log_events_df: DataFrame, history: DataFrame,
              out_path: str) -> None:
     """Recompute one day's interval counts and replace only that day's folder.
 
-    First events are taken over the whole log and registry, so earlier days
-    still use up identities; only the day's rows are written.
+    First events are taken over the log up to the day's end, so earlier days
+    still use up identities; only first events of the day meet the registry.
     """
-    interval = counts.interval_counts(identity.new_first_events(log_events_df, history))
-    day_rows = interval.filter(F.col("start_minute").startswith(day))
+    start = dt.datetime.strptime(validate_period(day), "%Y%m%d").replace(tzinfo=dt.timezone.utc)
+    until = F.timestamp_seconds(F.lit(int(start.timestamp()) + 86_400))
+    firsts = identity.first_seen_keyed(log_events_df.filter(F.col("arrival_ts") < until))
+    of_day = firsts.filter(F.col("arrival_ts") >= F.timestamp_seconds(F.lit(int(start.timestamp()))))
+    day_rows = counts.interval_counts(identity.known_app_events(drop_known(of_day, history)))
     record = render.delimited_record([F.col(c) for c in counts.INTERVAL_COLUMNS])
     replace_partition(day_rows.select(record.alias("value")), out_path, fmt="text", day=day)
 
@@ -171,22 +171,36 @@ BACKFILL_DAY_SQL = NEW_USERS_WITH_HISTORY_SQL + f"""
 WHERE starts_with(start_minute, '{BACKFILL_DAY}')"""
 
 
+def replay_hourly(registry: IdentityRegistry, log_events_df: DataFrame) -> None:
+    """Register the log's new identities as one batch per hour, numbered by hours since 1970.
+
+    Taken in time order, an identity is new in exactly one hour: that of its first event. So all
+    batches are found in one pass; each is registered apart from the others,
+    and a replay of an hour checks only history and earlier hours.
+    """
+    fresh = drop_known(identity.first_seen_keyed(log_events_df), registry.history())
+    registry.write_batches(fresh, hour_number(F.col("arrival_ts")))
+
+
+def hour_number(ts: Column) -> Column:
+    return F.floor(F.unix_seconds(ts) / 3600).cast("long")
+
+
 def registry_replay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New users per hourly batch when the log is replayed hour by hour against the registry.
+    """New users per hourly batch, counted from the registry that the batches went through.
 
-    With batches taken in time order, an identity is new in exactly one batch:
-    the hour of its first event, provided history does not hold it. Batch h sees
-    the registry as history plus the identities of batches before h, never its
-    own. That assignment is computed in one pass; hours with messages but no new
-    user report zero.
+    Unknown apps use up their identity but are not counted; hours with messages but no new user report zero.
     """
-    log = read_app_log(spark, data_dir)
-    firsts = identity.new_first_events(log_events(spark, data_dir), read_registry(spark, data_dir))
-    per_hour = firsts.groupBy(utc_format(F.col("arrival_ts"), HOUR_FORMAT).alias("batch_hour")) \
-        .agg(F.count(F.lit(1)).cast("long").alias("new_users"))
-    hours = log.select(utc_format(F.col("arrival_ts"), HOUR_FORMAT).alias("batch_hour")).distinct()
-    return (hours.join(per_hour, "batch_hour", "left")
-            .select("batch_hour", F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users")))
+    registry = IdentityRegistry(spark, run_dir(spark, "registry_replay_batches"))
+    registry.import_history(read_registry(spark, data_dir))
+    replay_hourly(registry, log_events(spark, data_dir))
+    per_hour = (identity.known_app_events(registry.batches()).groupBy("batch_id")
+                .agg(F.count(F.lit(1)).cast("long").alias("new_users")))
+    hours = read_app_log(spark, data_dir).select(hour_number(F.col("arrival_ts")).alias("batch_id")).distinct()
+    start = F.timestamp_seconds(F.col("batch_id") * 3600)
+    return (hours.join(per_hour, "batch_id", "left")
+            .select(utc_format(start, HOUR_FORMAT).alias("batch_hour"),
+                    F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users")))
 
 
 REGISTRY_REPLAY_BATCHES_SQL = with_log() + """

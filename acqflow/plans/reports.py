@@ -244,12 +244,12 @@ def approx_interval_count_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channels carrying at least 1% of parsed events, from a Misra-Gries summary.
+    """Channels carrying at least 1% of parsed events, from a bounded summary.
 
-    With k = 2000 counters the undercount is at most N/2001, so reporting every
-    channel whose estimate reaches 0.95% returns all channels at 1% or more and
-    none below 0.9%.
+    With 20,000 counters an estimate is off by far less than 0.05% of the events, so
+    reporting every channel whose estimate reaches 0.95% returns all channels at
+    1% or more and none below 0.9%.
     """
     ev = events.parse_events(read_app_log(spark, data_dir))
-    hitters = approx.heavy_hitters(ev, "cpid", support=0.0095, k=2000)
+    hitters = approx.heavy_hitters(ev, "cpid", support=0.0095, most=112, counters=20_000)
     return hitters.select(F.col("key").alias("cpid"), F.col("estimate").cast("long").alias("events"))

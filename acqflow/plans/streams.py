@@ -8,18 +8,20 @@ back with Spark.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acqflow.functions.labels import HOUR_LEN, validate_period
 from acqflow.operators import counts
 from acqflow.session import apply_job_conf, run_dir
-from acqflow.sinks.partitioned import overwrite_partitions
+from acqflow.sinks.partitioned import overwrite_partitions, replace_partition
 from acqflow.sinks.fs import list_dirs
 from acqflow.sources.log_stream import read_log_files
 from acqflow.sources.tables import read_registry, table_path
 from acqflow.streaming import jobs
-from acqflow.streaming.new_users import NewUserJob, read_interval_output, read_records
+from acqflow.streaming.new_users import NewUserJob, parse_records, read_interval_output, read_records
 from acqflow.streaming.variants import LatestBatchJob, PerBatchDirectoryJob, ProcessingTimeJob
 
 DRAIN = {"availableNow": True}
@@ -69,15 +71,11 @@ def sink_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each micro-batch's counts in its own folder named by batch time."""
     job, root = _new_user_job(spark, "sink_per_batch", cls=PerBatchDirectoryJob)
     run_job(spark, data_dir, job, root)
-    folders = [d for d in list_dirs(spark, job.output_path) if d.startswith(job.prefix + "-")]
-    parts = [read_records(spark, f"{job.output_path}/{d}")
-             .withColumn("batch_dir", F.lit(d)) for d in folders]
-    if not parts:
-        return spark.createDataFrame([], "batch_dir string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*counts.INTERVAL_COLUMNS, "batch_dir")
+    if not any(d.startswith(f"{job.prefix}-") for d in list_dirs(spark, job.output_path)):
+        return spark.createDataFrame([], RECORD_COLUMNS + ", batch_dir string")
+    lines = spark.read.schema("value string").text(f"{job.output_path}/{job.prefix}-*")
+    folder = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
+    return parse_records(lines.select("value", folder.alias("batch_dir"))).select(*counts.INTERVAL_COLUMNS, "batch_dir")
 
 
 def sink_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +94,8 @@ def stream_output_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.schema(ROLLUP_SCHEMA).parquet(out).select(*counts.PERIOD_COLUMNS)
 
 
+RECORD_COLUMNS = ("appkey string, app_name string, cpid string, phone_softversion string, start_minute string, "
+                  "end_minute string, new_users bigint")
 ROLLUP_SCHEMA = ("appkey string, app_name string, cpid string, phone_softversion string, "
                  "new_users bigint, day string, period string")
 
@@ -104,20 +104,20 @@ def rollup_stream_output(spark: SparkSession, output_path: str, out_path: str,
                          hours: list[str] | None = None) -> None:
     """Sum the stream's interval rows per hour and store them under ``day=/period=``.
 
-    With ``hours`` (yyyyMMddHH), only the day folders those hours fall in are
-    read and only those periods are replaced; without, every hour present.
+    Without ``hours`` (yyyyMMddHH), every hour present is replaced. With them, only those
+    are, also where no row is left for one. A window belongs to the hour of its
+    end and is stored under the day of its start, so the day before is read too.
     Rows of all batches that wrote a window count.
     """
     if hours is None:
-        days = [d.split("=", 1)[1] for d in list_dirs(spark, output_path) if d.startswith("day=")]
-    else:
-        days = sorted({validate_period(h)[:8] for h in hours})
-    rows = read_interval_output(spark, output_path, days=days)
-    hourly = counts.rollup(rows, HOUR_LEN)
-    if hours is not None:
-        hourly = hourly.filter(F.col("period").isin(hours))
-    overwrite_partitions(hourly.withColumn("day", F.substring("period", 1, 8)), out_path,
-                         ["day", "period"])
+        hourly = counts.rollup(read_interval_output(spark, output_path), HOUR_LEN)
+        overwrite_partitions(hourly.withColumn("day", F.substring("period", 1, 8)), out_path, ["day", "period"])
+        return
+    for hour in hours:
+        day = dt.datetime.strptime(validate_period(hour)[:8], "%Y%m%d")
+        days = [f"{d:%Y%m%d}" for d in (day - dt.timedelta(days=1), day)]
+        rows = counts.period_rollup(read_interval_output(spark, output_path, days=days), hour)
+        replace_partition(rows.drop("period"), out_path, day=days[1], period=hour)
 
 
 def stream_distinct_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +130,19 @@ def stream_distinct_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/identities").select("phone_udid", "appkey")
 
 
+def stream_new_users_state_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New identities of the stream whose lifetime state replaces the registry lookup of each batch."""
+    apply_job_conf(spark)
+    job, root = _new_user_job(spark, "stream_new_users_state_store")
+    job.registry.import_history(read_registry(spark, data_dir))
+    log = _log_stream(spark, data_dir)
+    running = [jobs.start_rejects_stream(log, job.rejects_path, f"{root}/checkpoint-rejects", DRAIN),
+               jobs.start_new_users_state_store(job, log, f"{root}/checkpoint", DRAIN)]
+    for query in running:
+        query.awaitTermination()
+    return job.registry.batches().select("phone_udid", "appkey")
+
+
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined messages appended by the stream, redelivered copies removed."""
     apply_job_conf(spark)

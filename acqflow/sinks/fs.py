@@ -27,9 +27,3 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
-
-
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes below ``path`` (a file or a folder)."""
-    fs, jpath = _fs(spark, path)
-    return int(fs.getContentSummary(jpath).getLength())

@@ -16,24 +16,23 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
                          fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions present.
 
-    Rows are clustered by the partition columns first so each task writes few
-    files; the shuffle is on the (low-cardinality) partition values only.
+    Rows are clustered by the partition columns first, so that each task writes few
+    files; a large partition is split over several tasks by its size.
     """
-    (df.repartition(*partition_cols).write.mode("overwrite")
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).format(fmt).save(path))
 
 
 def replace_partition(df: DataFrame, base: str, fmt: str = "parquet",
-                      single_file: bool = False, **parts: str) -> str:
+                      **parts: str) -> str:
     """Replace exactly one partition folder, even when ``df`` has no rows.
 
     A dynamic overwrite with no rows would leave an old partition behind; writing
     to the partition's own path removes it.
     """
     target = partition_path(base, **parts)
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").format(fmt).save(target)
+    df.write.mode("overwrite").format(fmt).save(target)
     return target
 
 

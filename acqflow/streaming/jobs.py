@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from acqflow.functions.json_events import EVENT_FIELDS, is_json_object
+from acqflow.functions.json_events import EVENT_FIELDS
 from acqflow.operators.events import parsed_payloads
 from acqflow.operators.counts import interval_counts
 from acqflow.operators.identity import IDENTITY, KEY_COLUMNS, known_app_events, not_in_registry
@@ -16,6 +16,20 @@ from acqflow.streaming.new_users import NewUserJob
 # The original job's micro-batch length; windows have the same length.
 DEFAULT_TRIGGER = {"processingTime": "10 minutes"}
 
+# Tasks over which the events of one busy identity are spread before they meet.
+SPREAD = 32
+
+
+def _once_per_identity(events: DataFrame) -> DataFrame:
+    """One event of each identity over the stream's life.
+
+    Events are first reduced to one per identity and share of the log, so a busy
+    identity is spread over many tasks; the state holds up to ``SPREAD`` extra keys for it.
+    """
+    share = F.pmod(F.hash("seq"), F.lit(SPREAD)).alias("_share")
+    return (events.select("*", share).dropDuplicates([*IDENTITY, "_share"]).drop("_share")
+            .dropDuplicates(list(IDENTITY)))
+
 
 def start_new_user_stream(job: NewUserJob, log_stream: DataFrame, checkpoint: str,
                           trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
@@ -36,7 +50,7 @@ def _events(log_stream: DataFrame) -> DataFrame:
     parsed = F.col("_p")
     return parsed_payloads(log_stream.select("seq", "arrival_ts", "value")).select(
         "seq", "arrival_ts", F.col("value"),
-        F.coalesce(is_json_object(F.col("value"), parsed), F.lit(False)).alias("valid"),
+        parsed.isNotNull().alias("valid"),
         *[parsed[n].alias(n) for n in EVENT_FIELDS])
 
 
@@ -49,8 +63,7 @@ def start_distinct_identities(log_stream: DataFrame, path: str, checkpoint: str,
     checkpointed incrementally); no late row is dropped. The file sink is
     exactly-once, and the state survives restarts with the checkpoint.
     """
-    first = (_events(log_stream).filter("valid").select(*IDENTITY, "arrival_ts", "seq")
-             .dropDuplicates(list(IDENTITY)))
+    first = _once_per_identity(_events(log_stream).filter("valid").select(*IDENTITY, "arrival_ts", "seq"))
     return (first.writeStream.format("parquet").option("path", path)
             .option("checkpointLocation", checkpoint).outputMode("append")
             .trigger(**(trigger or DEFAULT_TRIGGER)).start())
@@ -86,14 +99,10 @@ def start_new_users_state_store(job: NewUserJob, log_stream: DataFrame, checkpoi
     Trade-off against ``start_new_user_stream``: when an identity has several
     events in the batch that first sees it, any one of them may take the credit
     (the state store keeps the first row it is handed, not the earliest), so the
-    channel, version, window and unknown-app filter follow that event; and
-    every event is shuffled to the task owning its identity before
-    de-duplication, so a hot identity's events of one batch meet on one task.
+    channel, version, window and unknown-app filter follow that event.
     Rejected payloads are not written here; run ``start_rejects_stream``.
     """
-    firsts = (_events(log_stream).filter("valid")
-              .select("seq", "arrival_ts", *EVENT_FIELDS)
-              .dropDuplicates(list(IDENTITY)))
+    firsts = _once_per_identity(_events(log_stream).filter("valid").select("seq", "arrival_ts", *EVENT_FIELDS))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         history = IdentityRegistry(batch.sparkSession, job.registry_root).history()

@@ -8,7 +8,7 @@ For batch N of the log:
 4. write the survivors to the registry as batch N;
 5. count the registry's batch N (read back, so the counts never recompute the
    batch) per app, channel, version and window, optionally without unknown
-   apps, and write them as text records under ``day=D/batch_id=N``.
+   apps, and write them as text records under ``batch_id=N/day=D``.
 
 Every write replaces only batch N's own partitions, so a batch replayed after a
 crash (between 4 and 5, say) produces exactly the same files. Counts are
@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from acqflow.functions import render
-from acqflow.functions.json_events import EVENT_FIELDS, is_json_object
+from acqflow.functions.json_events import EVENT_FIELDS
 from acqflow.functions.labels import DAY_LEN
 from acqflow.operators import counts, identity
 from acqflow.operators.events import parsed_payloads
 from acqflow.operators.interval_lines import RECORD_FIELDS
 from acqflow.operators.registry import IdentityRegistry, drop_known
 from acqflow.sinks import fs
-from acqflow.sinks.partitioned import overwrite_partitions, replace_partition
+from acqflow.sinks.partitioned import replace_partition
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
@@ -73,9 +73,9 @@ class NewUserJob:
         parsed_col = F.col("_p")
         parsed = parsed_payloads(log.select("seq", "arrival_ts", "value")).select(
             "seq", "arrival_ts",
-            F.coalesce(is_json_object(F.col("value"), parsed_col), F.lit(False)).alias("valid"),
+            parsed_col.isNotNull().alias("valid"),
             *[parsed_col[n].alias(n) for n in EVENT_FIELDS],
-            F.when(~F.coalesce(is_json_object(F.col("value"), parsed_col), F.lit(False)),
+            F.when(parsed_col.isNull(),
                    F.col("value")).alias("value"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -107,17 +107,18 @@ class NewUserJob:
             self.registry.compact(batch_id - 1)
 
     def write_counts(self, interval: DataFrame, batch_id: int) -> None:
-        day = F.substring("start_minute", 1, DAY_LEN)
-        cols = [F.col(c) for c in RECORD_FIELDS]
+        """Replace everything that batch ``batch_id`` wrote before, on whatever days."""
+        day = F.substring("start_minute", 1, DAY_LEN).alias("day")
+        target = f"{self.output_path}/batch_id={batch_id}"
         if self.sep == "\t":
-            out = interval.select(render.delimited_record(cols, self.sep).alias("value"),
-                                  day.alias("day"), F.lit(batch_id).alias("batch_id"))
-            overwrite_partitions(out, self.output_path, ["day", "batch_id"], fmt="text")
+            record = render.delimited_record([F.col(c) for c in RECORD_FIELDS], self.sep)
+            out, fmt, options = interval.select(record.alias("value"), day), "text", {}
         else:
-            out = interval.select(*cols, day.alias("day"), F.lit(batch_id).alias("batch_id"))
-            (out.repartition("day").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id")
-             .options(**csv_options(self.sep, write=True)).csv(self.output_path))
+            text = [render.escaped(F.col(c)).alias(c) for c in counts.DIMENSIONS]
+            out = interval.select(*text, *RECORD_FIELDS[4:], day)
+            fmt, options = "csv", csv_options(self.sep, write=True)
+        (out.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("day").format(fmt).options(**options).save(target))
 
     # -- reading the results back -----------------------------------------------------
     def output_rows(self, days: list[str] | None = None) -> DataFrame:
@@ -158,7 +159,7 @@ def parse_records(lines: DataFrame, sep: str = "\t") -> DataFrame:
     f = render.split_record(F.col("value"), sep)
     keep = [c for c in lines.columns if c != "value"]
     return lines.select(
-        *[render.null_from_text(F.get(f, i)).alias(n) for i, n in enumerate(RECORD_FIELDS[:4])],
+        *[render.unescaped(render.null_from_text(F.get(f, i))).alias(n) for i, n in enumerate(RECORD_FIELDS[:4])],
         F.get(f, 4).alias("start_minute"), F.get(f, 5).alias("end_minute"),
         F.get(f, 6).cast("long").alias("new_users"), *keep)
 
@@ -171,12 +172,13 @@ def read_records(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
 def read_interval_output(spark: SparkSession, path: str, sep: str = "\t",
                          days: list[str] | None = None) -> DataFrame:
     """Interval rows written by ``NewUserJob``; ``days`` limits the folders read."""
-    if not any(d.startswith("day=") for d in fs.list_dirs(spark, path)):
+    if not any(d.startswith(("batch_id=", "day=")) for d in fs.list_dirs(spark, path)):
         return spark.createDataFrame([], CSV_RECORD_SCHEMA)
     if sep == "\t":
         rows = parse_records(spark.read.schema(RECORD_SCHEMA).text(path), sep)
     else:
         rows = spark.read.schema(CSV_RECORD_SCHEMA).options(**csv_options(sep, write=False)).csv(path)
+        rows = rows.withColumns({c: render.unescaped(F.col(c)) for c in counts.DIMENSIONS})
     if days is not None:
         rows = rows.filter(F.col("day").isin(days))
     return rows

@@ -17,11 +17,11 @@ from acqflow.streaming.new_users import NewUserJob
 
 @dataclass
 class PerBatchDirectoryJob(NewUserJob):
-    """Each micro-batch's counts go to their own folder ``<prefix>-<batch time>``.
+    """Each micro-batch's counts go to their own folder ``<prefix>-<batch time>-<batch id>``.
 
     The batch time is the end label of the newest window in the batch, which
-    is the trigger time of an on-time batch and is the same when the batch is
-    replayed, so a replay rewrites its own folder.
+    is the trigger time of an on-time batch. Both parts are the same when the
+    batch is replayed, so a replay rewrites its own folder and no other.
     """
 
     prefix: str = "counts"
@@ -32,7 +32,7 @@ class PerBatchDirectoryJob(NewUserJob):
             newest = interval.agg(F.max("end_minute")).first()[0]
             if newest is None:
                 return
-            target = f"{self.output_path}/{self.prefix}-{newest}"
+            target = f"{self.output_path}/{self.prefix}-{newest}-{batch_id}"
             interval.select(render.delimited_record([F.col(c) for c in RECORD_FIELDS], self.sep)
                             .alias("value")).write.mode("overwrite").text(target)
         finally:
@@ -45,7 +45,7 @@ class LatestBatchJob(NewUserJob):
 
     def write_counts(self, interval: DataFrame, batch_id: int) -> None:
         (interval.select(render.delimited_record([F.col(c) for c in RECORD_FIELDS], self.sep)
-                         .alias("value")).coalesce(1).write.mode("overwrite").text(self.output_path))
+                         .alias("value")).write.mode("overwrite").text(self.output_path))
 
 
 @dataclass

@@ -17,8 +17,8 @@ def hand_dir(spark, tmp_path_factory):
 def test_batch_then_rollup(spark, hand_dir, tmp_path):
     root = str(tmp_path / "root")
     cli.main(["batch", "--log", f"{hand_dir}/app_log.parquet",
-              "--history", f"{hand_dir}/seen_identities.parquet", "--root", root])
-    cli.main(["rollup", "--lines", f"{root}/intervals/day=20181122", "--period", "2018112212",
+              "--history", f"{hand_dir}/seen_identities.parquet", "--root", root, "--batch-id", "7"])
+    cli.main(["rollup", "--lines", f"{root}/intervals/batch_id=7/day=20181122", "--period", "2018112212",
               "--out", str(tmp_path / "hourly"), "--rejects", str(tmp_path / "rej")])
     got = spark_rows(rollups.read_period_rollup(spark, str(tmp_path / "hourly"), "2018112212")
                      .select("appkey", "cpid", "new_users"))
@@ -68,7 +68,7 @@ def test_stream_rollup_of_chosen_hours(spark, hand_dir, tmp_path):
     from acqflow.plans.streams import ROLLUP_SCHEMA
     root = str(tmp_path / "root")
     cli.main(["batch", "--log", f"{hand_dir}/app_log.parquet",
-              "--history", f"{hand_dir}/seen_identities.parquet", "--root", root])
+              "--history", f"{hand_dir}/seen_identities.parquet", "--root", root, "--batch-id", "0"])
     out = str(tmp_path / "hourly")
     cli.main(["stream-rollup", "--root", root, "--hours", "2018112213", "--out", out])
     got = {(r.appkey, r.cpid, r.period, r.new_users)

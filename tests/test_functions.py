@@ -54,3 +54,27 @@ def test_record_rendering(spark):
     arr = spark.createDataFrame([([90, 90, 80],)], "v array<int>")
     assert arr.select(render.group_line(F.lit("k"), F.col("v"))).first()[0] == "k:90,90,80,"
     assert arr.select(render.bracket_line(F.col("v"))).first()[0] == "[90, 90, 80]"
+
+
+def test_payloads_are_one_strict_object_with_numbers_as_written(spark):
+    from acqflow.functions.json_events import parse_payload
+    given = {'{"cpid":"a"}': "a", ' {cpid:"a"} ': "a", '{"cpid":2.10}': "2.10", '{"cpid" : 1e3, "x":1}': "1e3", '{"cpid":"2.10"}': "2.10",
+             '{"cpid":1002}': "1002", '{"cpid":-0.50}': "-0.50", "{}": None}
+    refused = ['{"cpid":"a"}{"cpid":"b"}', '{"cpid":"a"},{"cpid":"b"}', '{"cpid":"a"}}', '{"cpid":"a"} junk }', '[{"cpid":"a"}]', "", " ",
+               None, "1", "null", '{"cpid":"a"', "{'cpid':'a'}", '{"cpid":"a"}]', '{"cpid":NaN}']
+    rows = spark.createDataFrame([(v,) for v in [*given, *refused]], "value string").select("value", parse_payload(F.col("value")).alias("p"))
+    found = {r.value: r.p for r in rows.collect()}
+    assert {v: found[v].cpid for v in given} == given
+    assert [v for v in refused if found[v] is not None] == []
+
+
+def test_labels_are_utc_where_clocks_change(spark):
+    from acqflow.functions.labels import minute_label
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        seconds = {1772937000: "202603080230", 1772951400: "202603080630", -1: "196912312359"}
+        rows = spark.createDataFrame([(s,) for s in seconds], "s long").select("s", minute_label(F.timestamp_seconds("s")).alias("label"))
+        assert {r.s: r.label for r in rows.collect()} == seconds
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -147,3 +147,17 @@ def test_invalid_lines_are_reported(spark, lines_dir):
     assert scores == [7, 8]
     path = analytics.report_invalid(ranking.invalid_pair_lines(pairs), "pairs")
     assert spark.read.parquet(path).count() == 4
+
+
+def test_hourly_replay_grows_the_registry(spark, tmp_path):
+    from acqflow.operators.registry import IdentityRegistry
+    from acqflow.plans.registry_jobs import replay_hourly
+    events = spark.createDataFrame(
+        [(1, 3600, "a"), (2, 3700, "b"), (3, 7300, "a"), (4, 7400, "c"), (5, 7500, "old"), (6, 14400, "d")], "seq long, s long, phone_udid string"
+    ).selectExpr("seq", "timestamp_seconds(s) AS arrival_ts", "phone_udid", "'1' AS appkey", "'1' AS app_name", "'x' AS cpid", "'1' AS phone_softversion")
+    registry = IdentityRegistry(spark, str(tmp_path))
+    registry.import_history(spark.createDataFrame([("old", "1", 0)], "phone_udid string, appkey string, batch_id long"))
+    replay_hourly(registry, events)
+    known = [sorted(r.phone_udid for r in registry.known_before(hour).collect()) for hour in (1, 2, 4, 5)]
+    assert known == [["old"], ["a", "b", "old"], ["a", "b", "c", "old"], ["a", "b", "c", "d", "old"]]
+    assert sorted(r.phone_udid for r in registry.batch(2).collect()) == ["c"]

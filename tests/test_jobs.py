@@ -139,9 +139,9 @@ def test_sink_day_partitioned_equals_hourly(spark, sf001):
 def test_batch_job_rerun_same_rows(spark, sf001, tmp_path):
     root = str(tmp_path / "batch")
     log, hist = read_app_log(spark, sf001), read_registry(spark, sf001)
-    job = registry_jobs.run_batch_job(spark, log, hist, root)
+    job = registry_jobs.run_batch_job(spark, log, hist, root, batch_id=0)
     first = spark_rows(job.totals())
-    job = registry_jobs.run_batch_job(spark, log, hist, root)
+    job = registry_jobs.run_batch_job(spark, log, hist, root, batch_id=0)
     assert spark_rows(job.totals()) == first
     assert spark_rows(job.totals()) == spark_rows(registry_jobs.new_users_with_history(spark, sf001))
     reg = job.registry.identities()

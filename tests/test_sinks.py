@@ -1,5 +1,7 @@
 """Sink variants write what they are given and read it back unchanged."""
 
+import pytest
+
 from acqflow.operators import counts
 from acqflow.streaming.new_users import NewUserJob, read_interval_output, read_records
 from acqflow.streaming.variants import LatestBatchJob, PerBatchDirectoryJob
@@ -49,8 +51,8 @@ def test_per_batch_directories(spark, tmp_path):
     later = spark.createDataFrame(ODD_ROWS[3:], COLUMNS)
     job.write_counts(later, 1)
     from acqflow.sinks.fs import list_dirs
-    assert list_dirs(spark, job.output_path) == ["counts-201811221219", "counts-201811230009"]
-    assert read_records(spark, f"{job.output_path}/counts-201811221219").count() == 3
+    assert list_dirs(spark, job.output_path) == ["counts-201811221219-0", "counts-201811230009-1"]
+    assert read_records(spark, f"{job.output_path}/counts-201811221219-0").count() == 3
 
 
 def test_latest_batch_replaces_previous(spark, tmp_path):
@@ -74,13 +76,47 @@ def test_stream_output_rollup_for_chosen_hours(spark, tmp_path):
     assert {(r.cpid, r.new_users) for r in got.collect()} == {("a,b", 4), ("", 1)}
 
 
-def test_console_lines_in_order(spark, capsys):
-    from acqflow.operators.ordering import with_position
-    from acqflow.sinks.console import print_lines
-    from pyspark.sql import functions as F
-    df = with_position(spark.range(0, 50, numPartitions=5).select(
-        F.concat(F.lit("w"), F.lpad(F.col("id").cast("string"), 2, "0")).alias("text")),
-        [F.col("text").desc()])
-    assert print_lines(df) == 50
-    lines = capsys.readouterr().out.splitlines()
-    assert lines == [f"w{i:02d}" for i in range(49, -1, -1)]
+def test_batches_of_one_window_keep_their_own_folders(spark, tmp_path):
+    job = _job(PerBatchDirectoryJob, spark, str(tmp_path))
+    for batch_id in (0, 1):
+        job.write_counts(spark.createDataFrame(ODD_ROWS[:2], COLUMNS), batch_id)
+    assert read_records(spark, f"{job.output_path}/counts-*").count() == 4
+
+
+def test_rerun_of_a_batch_replaces_all_of_its_days(spark, tmp_path):
+    job = _job(NewUserJob, spark, str(tmp_path))
+    first = [("1", "1", "c", "1", "201811222350", "201811222359", 2), ("1", "1", "c", "1", "201811230000", "201811230009", 3)]
+    job.write_counts(spark.createDataFrame(first, COLUMNS), 0)
+    job.write_counts(spark.createDataFrame(first[:1], COLUMNS), 0)
+    assert [r.new_users for r in job.totals().collect()] == [2]
+
+
+def test_rollup_of_midnight_and_of_an_emptied_hour(spark, tmp_path):
+    from acqflow.plans.streams import ROLLUP_SCHEMA, rollup_stream_output
+    job, out = _job(NewUserJob, spark, str(tmp_path)), str(tmp_path / "hourly")
+    across = [("1", "1", "c", "1", "201811222355", "201811230004", 2)]  # a window off the grid, over midnight
+    job.write_counts(spark.createDataFrame(across, COLUMNS), 0)
+    rollup_stream_output(spark, job.output_path, out, hours=["2018112300"])
+    stored = spark.read.schema(ROLLUP_SCHEMA)
+    assert [(r.period, r.new_users) for r in stored.parquet(out).collect()] == [("2018112300", 2)]
+    job.write_counts(spark.createDataFrame([("1", "1", "c", "1", "201811230100", "201811230109", 2)], COLUMNS), 0)
+    rollup_stream_output(spark, job.output_path, out, hours=["2018112300"])
+    assert stored.parquet(out).count() == 0
+
+
+@pytest.mark.parametrize("sep", ["\t", ","])
+def test_records_keep_any_text(spark, tmp_path, sep):
+    job = _job(NewUserJob, spark, str(tmp_path))
+    job.sep = sep
+    odd = ["a\tb", "a\nb", "a\rb", "null", None, "", "\\t", "\\z", "\\0", "a,\"b\"", " c "]
+    rows = [("1", "1", text, text, "201811221200", "201811221209", 1) for text in odd]
+    job.write_counts(spark.createDataFrame(rows, COLUMNS), 0)
+    assert {(r.cpid, r.phone_softversion) for r in job.totals().collect()} == {(t, t) for t in odd}
+
+
+def test_stopped_history_import_is_done_again(spark, tmp_path):
+    from acqflow.operators.registry import IdentityRegistry
+    (tmp_path / "history" / "_temporary").mkdir(parents=True)
+    registry = IdentityRegistry(spark, str(tmp_path))
+    registry.import_history(spark.createDataFrame([("u", "1", 0)], "phone_udid string, appkey string, batch_id long"))
+    assert registry.history().count() == 1

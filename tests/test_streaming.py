@@ -153,5 +153,5 @@ def test_empty_log_gives_empty_counts(spark, tmp_path):
     assert job.totals().count() == 0
     from acqflow.plans import registry_jobs as rj
     from acqflow.sources.tables import read_app_log
-    job = rj.run_batch_job(spark, read_app_log(spark, folder), read_registry(spark, folder), root)
+    job = rj.run_batch_job(spark, read_app_log(spark, folder), read_registry(spark, folder), root, batch_id=0)
     assert job.totals().count() == 0
