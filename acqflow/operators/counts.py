@@ -7,7 +7,7 @@ are formatted after aggregation, once per group rather than once per event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acqflow.functions.labels import (
@@ -19,16 +19,16 @@ INTERVAL_COLUMNS = (*DIMENSIONS, "start_minute", "end_minute", "new_users")
 PERIOD_COLUMNS = (*DIMENSIONS, "period", "new_users")
 
 
-def interval_counts(first_events: DataFrame, minutes: int = 10,
-                    count_name: str = "new_users") -> DataFrame:
+def interval_counts(first_events: DataFrame, minutes: int = 10, count_name: str = "new_users",
+                    count: Column | None = None) -> DataFrame:
     """Rows per app, app name, channel, version and window with at least one event.
 
     ``start_minute`` is the window start, ``end_minute`` its last minute, both
-    ``yyyyMMddHHmm`` in UTC.
+    ``yyyyMMddHHmm`` in UTC. ``count`` is the aggregate reported, by default the number of rows.
     """
     start = interval_start(F.col("arrival_ts"), minutes).alias("window_start")
-    grouped = (first_events.groupBy(*DIMENSIONS, start)
-               .agg(F.count(F.lit(1)).cast("long").alias(count_name)))
+    count = F.count(F.lit(1)) if count is None else count
+    grouped = first_events.groupBy(*DIMENSIONS, start).agg(count.cast("long").alias(count_name))
     return grouped.select(
         *DIMENSIONS,
         minute_label(F.col("window_start")).alias("start_minute"),
@@ -67,16 +67,30 @@ def sum_by(counts: DataFrame, keys: list, value: str = "new_users") -> DataFrame
     return counts.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
 
 
-def status_totals(statuses: DataFrame, minutes: int = 10) -> DataFrame:
-    """Per window: new, returning and error messages, and all distinct messages."""
+def status_totals(messages: DataFrame, new_events: DataFrame, minutes: int = 10) -> DataFrame:
+    """Per window: new, returning and error messages, and all distinct messages.
+
+    ``messages`` (arrival_ts, valid) has one row per message, ``new_events``
+    (arrival_ts) the first event of each new identity. Whatever is neither new
+    nor an error is returning, so the two are only counted, never joined.
+    """
+    both = (messages.select("arrival_ts", F.lit(1).alias("message"), (~F.col("valid")).cast("int").alias("error"),
+                            F.lit(0).alias("new"))
+            .unionByName(new_events.select("arrival_ts", F.lit(0).alias("message"), F.lit(0).alias("error"),
+                                           F.lit(1).alias("new"))))
     start = interval_start(F.col("arrival_ts"), minutes).alias("window_start")
+    return (both.groupBy(start).agg(*[F.sum(c).cast("long").alias(c) for c in ("new", "error", "message")])
+            .select(minute_label(F.col("window_start")).alias("start_minute"), F.col("new").alias("new_users"),
+                    (F.col("message") - F.col("error") - F.col("new")).alias("returning_events"),
+                    F.col("error").alias("error_events"), F.col("message").alias("total_messages")))
 
-    def n(status: str):
-        return F.count(F.when(F.col("status") == status, F.lit(1))).cast("long")
 
-    return (statuses.groupBy(start)
-            .agg(n("new").alias("new_users"), n("returning").alias("returning_events"),
-                 n("error").alias("error_events"),
-                 F.count(F.lit(1)).cast("long").alias("total_messages"))
-            .select(minute_label(F.col("window_start")).alias("start_minute"),
-                    "new_users", "returning_events", "error_events", "total_messages"))
+def returning_counts(events: DataFrame, new_events: DataFrame, minutes: int = 10) -> DataFrame:
+    """``interval_counts`` of the events that are not among ``new_events``, as returning_events.
+
+    ``events`` has one row per valid message. Each new event takes one off its
+    own group; groups without returning events are left out.
+    """
+    both = (events.select(*DIMENSIONS, "arrival_ts", F.lit(1).alias("n"))
+            .unionByName(new_events.select(*DIMENSIONS, "arrival_ts", F.lit(-1).alias("n"))))
+    return interval_counts(both, minutes, "returning_events", F.sum("n")).filter("returning_events > 0")

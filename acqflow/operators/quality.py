@@ -62,12 +62,13 @@ def payload_digest(value: Column) -> list[Column]:
 def retries_by_hour(payloads: DataFrame) -> DataFrame:
     """Per UTC hour of a payload's first delivery: payloads, deliveries and retries.
 
-    A retry repeats a payload's exact text under a new message position.
-    Payloads are grouped by their digest, combined map-side, so a payload sent
-    millions of times costs one row per task and no payload text is shuffled.
+    ``payloads`` has seq, arrival_ts and value; copies redelivered under the same
+    seq count once. A retry repeats a payload's exact text under a new seq.
+    Payloads are hashed before anything is grouped, so no payload text is
+    shuffled, and a payload sent millions of times costs one row per task.
     """
-    per_payload = payloads.select(*payload_digest(F.col("value")), "arrival_ts") \
-        .groupBy("_h1", "_h2", "_len").agg(
+    messages = payloads.select("seq", "arrival_ts", *payload_digest(F.col("value"))).dropDuplicates(["seq"])
+    per_payload = messages.groupBy("_h1", "_h2", "_len").agg(
         F.min("arrival_ts").alias("first_ts"), F.count(F.lit(1)).cast("long").alias("deliveries"))
     return (per_payload.groupBy(utc_format(F.col("first_ts"), HOUR_FORMAT).alias("hour"))
             .agg(F.count(F.lit(1)).cast("long").alias("payloads"),

@@ -95,21 +95,24 @@ NEW_USERS_VS_HISTORY_SQL = with_log() + """
 SELECT * FROM fresh"""
 
 
-def message_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct message with its status and event fields.
+def distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct message with its event fields, written once to the shared folder.
 
-    The de-duplicated, parsed messages feed two branches (first events and the
-    join back), so they are written once to the shared folder: each payload is
-    parsed once.
+    Its readers use it in two branches (all messages and first events); this way
+    each payload is parsed once.
     """
     payloads = events.classify_payloads(read_app_log(spark, data_dir))
-    messages = materialize(payloads.dropDuplicates(["seq"]), run_dir(spark, "messages"))
-    return identity.classify_messages(messages, read_registry(spark, data_dir))
+    return materialize(payloads.dropDuplicates(["seq"]), run_dir(spark, "messages"))
+
+
+def _new_of(spark: SparkSession, data_dir: str, messages: DataFrame) -> DataFrame:
+    return identity.new_first_events(messages.filter("valid"), read_registry(spark, data_dir), drop_unknown=False)
 
 
 def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct message labelled new, returning or error."""
-    return message_statuses(spark, data_dir).select("seq", "arrival_ts", "status")
+    statuses = identity.classify_messages(distinct_messages(spark, data_dir), read_registry(spark, data_dir))
+    return statuses.select("seq", "arrival_ts", "status")
 
 
 CLASSIFY_EVENTS_SQL = with_log() + """
@@ -245,7 +248,8 @@ FROM w"""
 
 def event_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window: new + returning + error messages = all distinct messages."""
-    return counts.status_totals(message_statuses(spark, data_dir))
+    messages = distinct_messages(spark, data_dir)
+    return counts.status_totals(messages, _new_of(spark, data_dir, messages))
 
 
 EVENT_STATUS_TOTALS_SQL = with_log() + """
@@ -259,9 +263,8 @@ FROM statuses GROUP BY 1"""
 
 def returning_events_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returning-user events per app, channel, version and window (marker kept)."""
-    statuses = message_statuses(spark, data_dir)
-    return counts.interval_counts(statuses.filter(F.col("status") == "returning"),
-                                  count_name="returning_events")
+    messages = distinct_messages(spark, data_dir)
+    return counts.returning_counts(messages.filter("valid"), _new_of(spark, data_dir, messages))
 
 
 RETURNING_EVENTS_BY_INTERVAL_SQL = with_log(

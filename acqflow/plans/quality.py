@@ -37,10 +37,8 @@ FROM o GROUP BY ALL"""
 
 def client_retries_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of first delivery: distinct payloads, deliveries and client retries."""
-    log = events.dedupe_messages(read_app_log(spark, data_dir).select("seq", "arrival_ts", "value"))
-    parsed = events.parsed_payloads(log)
-    valid = parsed.filter(F.col("_p").isNotNull())
-    return quality.retries_by_hour(valid.select("value", "arrival_ts"))
+    parsed = events.parsed_payloads(read_app_log(spark, data_dir).select("seq", "arrival_ts", "value"))
+    return quality.retries_by_hour(parsed.filter(F.col("_p").isNotNull()))
 
 
 CLIENT_RETRIES_BY_HOUR_SQL = with_log() + """
@@ -58,11 +56,8 @@ def client_clock_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     Devices whose clocks lag by days would mislabel any count keyed on client
     time; arrival time is what the counts use.
     """
-    log = events.dedupe_messages(read_app_log(spark, data_dir).select("seq", "arrival_ts", "value"))
-    parsed = events.parsed_payloads(log, extra_fields=("ts",))
-    valid = parsed.filter(F.col("_p").isNotNull())
-    return quality.clock_lag(valid.select(F.col("_p.appkey").alias("appkey"), "arrival_ts",
-                                          F.col("_p.ts").alias("client_ts")))
+    messages = events.parse_events(read_app_log(spark, data_dir), extra_fields=("ts",))
+    return quality.clock_lag(messages.select("appkey", "arrival_ts", F.col("ts").alias("client_ts")))
 
 
 # Exact per-app lag figures (the job's quantiles are approximate).

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,21 +76,26 @@ def run_period_rollup(lines: DataFrame, period: str, out_path: str, rejects_path
                       sep: str = "\t") -> None:
     """The per-period rollup job: validate, sum one day or hour, write it.
 
-    The period is checked before anything is read. Malformed lines go to
-    ``rejects_path/period=P``; the sums replace ``out_path/day=D/period=P`` and
-    nothing else, so a rerun of the same period is idempotent.
+    The period is checked before anything is read. Malformed lines of the
+    period's own files go to ``rejects_path/period=P``; the sums replace
+    ``out_path/day=D/period=P`` and nothing else, so a rerun of the same period is idempotent.
     """
     validate_period(period)
-    # Both outputs come from one validated scan of the lines.
-    checked = interval_lines.with_validity(lines, sep).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        replace_partition(checked.filter(~F.col("valid")).select("path", "line_no", "line"),
-                          rejects_path, period=period)
-        rows = interval_lines.typed_rows(checked.filter("valid"))
-        summed = counts.period_rollup(rows, period).drop("period")
-        replace_partition(summed, out_path, day=period[:DAY_LEN], period=period)
-    finally:
-        checked.unpersist()
+    label = file_label(F.col("path"))
+    own = label.isNull() | label.startswith(period) | F.lit(period).startswith(label)
+    checked = interval_lines.with_validity(lines, sep)
+    replace_partition(checked.filter(own & ~F.col("valid")).select("path", "line_no", "line"),
+                      rejects_path, period=period)
+    rows = interval_lines.typed_rows(checked.filter("valid"))
+    summed = counts.period_rollup(rows, period).drop("period")
+    replace_partition(summed, out_path, day=period[:DAY_LEN], period=period)
+
+
+def file_label(path: Column) -> Column:
+    """The time a file was written for: its name's leading digits, else its ``day=`` folder, else null."""
+    name = F.regexp_extract(path, r"(?:^|/)([0-9]{14})_[^/]*$", 1)
+    day = F.regexp_extract(path, r"/day=([0-9]{8})/", 1)
+    return F.coalesce(F.nullif(name, F.lit("")), F.nullif(day, F.lit("")))
 
 
 def read_period_rollup(spark: SparkSession, out_path: str, period: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from acqflow.plans import acquisition, analytics, registry_jobs, reports, rollups
+from acqflow.plans import acquisition, analytics, quality, registry_jobs, reports, rollups
 
 
 def plan(df) -> str:
@@ -54,6 +54,18 @@ def test_word_count_combines_before_shuffle(spark, sf001):
     assert "partial_count" in plan(analytics.word_count(spark, sf001))
 
 
+@pytest.mark.parametrize("job", [acquisition.event_status_totals, acquisition.returning_events_by_interval])
+def test_status_counts_only_join_the_registry(spark, sf001, job):
+    joins = [line for line in plan(job(spark, sf001)).splitlines() if "Join" in line]
+    assert joins and all("LeftAnti" in line for line in joins)
+
+
+@pytest.mark.parametrize("job", [quality.client_retries_by_hour, quality.client_clock_lag])
+def test_payload_text_is_not_shuffled(spark, sf001, job):
+    text = plan(job(spark, sf001))
+    assert "first(" in text and "first(value" not in text
+
+
 def test_stored_output_reads_prune_partitions(spark, tmp_path):
     from acqflow.operators import counts
     from acqflow.plans import rollups

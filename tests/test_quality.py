@@ -52,6 +52,8 @@ def test_retries_by_hour(spark):
     rows = [("a", T0), ("a", T0 + dt.timedelta(minutes=5)), ("a", T0 + dt.timedelta(hours=2)),
             ("b", T0 + dt.timedelta(minutes=70)), ("c", T0 + dt.timedelta(minutes=59)),
             ("c", T0 + dt.timedelta(minutes=61))]
-    df = spark.createDataFrame(rows, "value string, arrival_ts timestamp")
+    rows = [(seq, *row) for seq, row in enumerate(rows)]
+    # The first message is delivered twice, which is no retry.
+    df = spark.createDataFrame([*rows, rows[0]], "seq long, value string, arrival_ts timestamp")
     got = {r.hour: (r.payloads, r.deliveries, r.retries) for r in quality.retries_by_hour(df).collect()}
     assert got == {"2026030200": (2, 5, 3), "2026030201": (1, 1, 0)}
