@@ -49,6 +49,7 @@ class Subspaces:
 
 def _units(batch: pa.Array) -> np.ndarray:
     rows = np.stack(batch.to_numpy(zero_copy_only=False)).astype(np.float64)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)  # the squares of very large or small numbers leave the range of doubles
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -74,7 +75,7 @@ def _tile_links(cosine: float):
     """Links between the vectors at home in a tile and those whose range touches its cell."""
     def links(tile: pa.Table) -> pa.Table:
         role, block = tile["role"].to_numpy(), tile["block"][0].as_py()
-        units, ids, copies = _units(tile["embedding"].combine_chunks()), tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
+        units, ids, copies = _units(tile["embedding"].combine_chunks()), tile["node"].to_numpy(), tile["copies"].to_numpy()
         spaces = Subspaces(units.shape[1], cosine)
         turned = units @ spaces.rotation
         home, asking = np.flatnonzero(role == 0), np.flatnonzero(role == 1)
@@ -113,7 +114,7 @@ def near_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
 
     Vectors of the same label are linked from ``cosine`` on, in double precision.
     ``n_links`` counts the other rows linked directly; ``component_id`` is the smallest
-    vec_id reachable. A vector without id or label, or that is null, empty, zero or
+    vec_id reachable; different vectors under one id count as different rows. A vector without id or label, or that is null, empty, zero or
     has a null or non-finite component, is linked with nothing.
 
     Equal vectors are compared once, with their number. Each distinct one goes to
@@ -129,9 +130,9 @@ def near_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
     rows = rows.select("*", *key)
     classes = stored(rows.filter("usable").groupBy("k1", "k2").agg(
         F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"), F.first("label").alias("label"),
-        F.first("embedding").alias("embedding")), "distinct-vectors")
+        F.first("embedding").alias("embedding")).withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
 
-    columns = ["vec_id", "copies", "label", "embedding"]
+    columns = ["node", "copies", "label", "embedding"]
     schema = classes.select(*columns, *[F.lit(0).alias(c) for c in ("size", "block")], F.lit(0).cast("long").alias("cell"),
                             F.lit(0).alias("role")).schema
     spread = stored(classes.select(*columns).mapInArrow(_spread(cosine), schema), "vector-cells")
@@ -140,18 +141,20 @@ def near_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
                                          for r in (0, 1)]).filter("parts0 > 0 AND parts1 > 0"))
     own = F.when(F.col("role") == 0, F.col("parts0")).otherwise(F.col("parts1"))
     other = F.when(F.col("role") == 0, F.col("parts1")).otherwise(F.col("parts0"))
-    tiles = (spread.join(parts, cell).withColumn("mine", F.pmod(F.xxhash64("vec_id"), own))
+    tiles = (spread.join(parts, cell).withColumn("mine", F.pmod(F.xxhash64("node"), own))
              .withColumn("theirs", F.explode(F.sequence(F.lit(0), other - 1)))
              .withColumn("tile0", F.when(F.col("role") == 0, F.col("mine")).otherwise(F.col("theirs")))
              .withColumn("tile1", F.when(F.col("role") == 0, F.col("theirs")).otherwise(F.col("mine"))))
     found = stored(tiles.groupBy(*cell, "tile0", "tile1").applyInArrow(_tile_links(cosine), "a long, b long, links long"),
                    "vector-links")
 
-    counts = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("links"))
-    parts = connected_components(found.select("a", "b")).withColumnRenamed("node", "vec_id")
-    known = stored(classes.select("k1", "k2", "vec_id", "copies").join(counts, "vec_id", "left").join(parts, "vec_id", "left")
-                   .select("k1", "k2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                           F.coalesce("component", "vec_id").alias("component_id")), "vector-components")
+    counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    parts = connected_components(found.select("a", "b"))
+    nodes = stored(classes.select("k1", "k2", "node", "vec_id", "copies").join(counts, "node", "left").join(parts, "node", "left")
+                   .withColumn("component", F.coalesce("component", "node")), "vector-nodes")
+    first = nodes.groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    known = stored(nodes.join(first, "component").select(
+        "k1", "k2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"), "vector-components")
     linked = rows.filter("usable").select("vec_id", "k1", "k2").join(known, ["k1", "k2"]).select(
         "vec_id", "n_links", "component_id")
     return linked.unionByName(rows.filter("NOT usable").select(

@@ -21,7 +21,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     """Words that the mix should take from each source: source, source_size, target.
 
     ``sizes`` has source and size. Sources in code point order, null last, get
-    ``weights`` in turn and divide ``share`` times all words by weight. None gets
+    ``weights`` (above 0) in turn and divide ``share`` times all words by weight. None gets
     more than ``most`` times its own words; what it can't take goes to the others,
     again by weight. So each target is the smaller of that bound and weight x level,
     with one level for all. Sorted by the level at which they reach their bound,
@@ -67,7 +67,8 @@ def with_copies(docs: DataFrame, weights: Sequence[float], share: float, most: f
 
 def mixed(docs: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
     """``docs`` (doc_id, text, source and others) with every document as often as the mix takes it."""
-    copies = with_copies(docs, weights, share, most).groupBy("key").agg(F.max("copies").alias("_copies"))
+    copies = (with_copies(docs, weights, share, most).groupBy(F.col("key").alias("_key"), F.col("source").alias("_source"))
+              .agg(F.max("copies").alias("_copies")))
     repeated = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return (docs.withColumn("key_", row_key("doc_id", "text")).join(copies.withColumnRenamed("key", "key_"), "key_")
+    return (docs.withColumn("_own", row_key("doc_id", "text")).join(copies, F.expr("_own = _key AND source <=> _source"))
             .filter("_copies > 0").withColumn("_copy", repeated).select(*docs.columns))

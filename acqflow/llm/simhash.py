@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acqflow.llm.components import connected_components
-from acqflow.llm.shared import stored
+from acqflow.llm.shared import row_key, stored
 
 BITS = 64
 SEED = 42
@@ -34,13 +34,14 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint long) for each row of ``docs`` (doc_id, text)."""
+    """(doc_id, row, fingerprint long) for each row of ``docs`` (doc_id, text); ``row`` is the key of both."""
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             prints = np.array([fingerprint(t.as_py(), shingle_words) for t in batch["text"]], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(batches, "doc_id long, fingerprint long")
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], pa.array(prints.view(np.int64))],
+                                             names=["doc_id", "row", "fingerprint"])
+    return docs.select(F.col("doc_id").cast("long"), row_key("doc_id", "text").alias("row"), "text").mapInArrow(
+        batches, "doc_id long, row long, fingerprint long")
 
 
 def _flips(most: int) -> list[int]:
@@ -71,13 +72,14 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, fingerprint (long), component_id.
+    """One row per row of ``docs`` (doc_id, text): doc_id, fingerprint (long), component_id, component, row.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
     ``component_id`` is the smallest doc_id reachable over links, itself included.
     Null, empty and blank texts have fingerprint 0 and are linked like any others.
     A row without doc_id is linked too; ``component_id`` is null only where no row
-    of the component has one. Further columns of ``docs`` are ignored.
+    of the component has one. ``component`` is the component's smallest fingerprint
+    and ``row`` the key of doc_id and text. Further columns of ``docs`` are ignored.
     """
     rows = stored(with_fingerprints(docs, shingle_words), "fingerprints")
     prints = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
@@ -85,18 +87,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     named = prints.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     first = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = stored(named.join(first, "component").select("fingerprint", "component_id"), "fingerprint-components")
-    return rows.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    ids = stored(named.join(first, "component").select("fingerprint", "component_id", "component"), "fingerprint-components")
+    return rows.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id", "component", "row")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one row of each component: the one that names it.
+    """``docs`` with exactly one row of each component: the one that names it.
 
-    Where several rows carry that doc_id, one of them stays. Components without
-    any doc_id are dropped, since nothing could name their document.
+    Where several texts carry that doc_id, or no row of the component has one,
+    the row with the smallest key stays; of equal rows, one.
     """
-    kept = (near_duplicates(docs, shingle_words, max_bits).filter("doc_id = component_id")
-            .groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows")))
-    rows = docs.join(kept, "doc_id")
-    return (rows.filter("_rows = 1").unionByName(rows.filter("_rows > 1").dropDuplicates(["doc_id"]))
+    named = near_duplicates(docs, shingle_words, max_bits).filter("doc_id <=> component_id")
+    kept = (named.groupBy("component", "component_id", "row").agg(F.count(F.lit(1)).alias("rows"))
+            .groupBy("component", "component_id").agg(F.min(F.struct("row", "rows")).alias("first"))
+            .select(F.col("component_id").alias("_id"), F.col("first.row").alias("_row"), F.col("first.rows").alias("_rows")))
+    rows = docs.withColumn("_key", row_key("doc_id", "text")).join(kept, F.expr("_key = _row AND doc_id <=> _id"))
+    return (rows.filter("_rows = 1").unionByName(rows.filter("_rows > 1").dropDuplicates(["_key", "_id"]))
             .select(*docs.columns))

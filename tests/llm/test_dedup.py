@@ -87,7 +87,9 @@ def test_simhash_components(spark):
     got = Counter((r.doc_id, r.fingerprint % 2**64, r.component_id) for r in simhash.near_duplicates(frame(spark)).collect())
     assert got == want
     kept = simhash.without_near_duplicates(frame(spark))
-    assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, _, c in want if c is not None})
+    names = [min((x[0] for x, y in zip(docs, root, strict=True) if y == r and x[0] is not None), default=None) for r in set(root)]
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(names)
+    assert None in names
     assert kept.columns == frame(spark).columns
 
 
@@ -121,3 +123,9 @@ def test_near_vectors(spark, monkeypatch, tile):
     got = embedding_neighbours.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.98)
     assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == want
     assert max(n for n, _ in want.values()) > 5
+
+
+def test_near_vectors_of_extreme_length_and_under_one_id(spark):
+    rows = [(1, [1e200, 1e200], 0), (2, [3e-200, 3e-200], 0), (2, [1.0, 1.01], 0), (3, [1.0, -1.0], 0), (3, [-1.0, 0.0], 0)]
+    got = embedding_neighbours.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.98)
+    assert Counter(map(tuple, got.collect())) == Counter([(1, 2, 1), (2, 2, 1), (2, 2, 1), (3, 0, 3), (3, 0, 3)])

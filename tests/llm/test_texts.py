@@ -65,6 +65,12 @@ def test_mix_reaches_targets_and_repeats_itself(spark):
     assert Counter(r.doc_id for r in again.collect()) == Counter({r.doc_id: r.copies for r in found if r.copies})
 
 
+def test_one_text_in_two_sources_follows_each_sources_rate(spark):
+    rows = [(1, "one two", None, source, 0, None) for source in ("a", "b")]
+    taken = Counter(r.source for r in mixing.mixed(frame(spark, rows), (3, 1), 1.5, 2.0).collect())
+    assert taken == {"a": 2, "b": 1}
+
+
 def test_rules_count_like_a_plain_loop(spark):
     def counts(text):
         text = text or ""
