@@ -115,13 +115,23 @@ def fit(labelled: DataFrame) -> LanguageModel:
     """
     def counted(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
+        waiting: dict[str, list[np.ndarray]] = {}
+        letters = 0
+
+        def add_up() -> None:
+            for lang, parts in waiting.items():
+                sums[lang] = sums.get(lang, 0) + np.bincount(np.concatenate(parts), minlength=BUCKETS + len(SCRIPTS))
+            waiting.clear()
+
         for batch in rows:
-            found: dict[str, list[np.ndarray]] = {}
             for text, lang in zip(batch["text"], batch["lang"].to_pylist(), strict=True):
                 for bucket, _, script in letter_features(text.as_py()):
-                    found.setdefault(lang, []).extend((bucket, BUCKETS + script.astype(np.uint32)))
-            for lang, parts in found.items():
-                sums[lang] = sums.get(lang, 0) + np.bincount(np.concatenate(parts), minlength=BUCKETS + len(SCRIPTS))
+                    waiting.setdefault(lang, []).extend((bucket, BUCKETS + script.astype(np.uint32)))
+                    letters += len(bucket)
+                    if letters > _SLICE:
+                        add_up()
+                        letters = 0
+        add_up()
         for lang, own in sums.items():
             used = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used),
