@@ -8,7 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from acqflow.llm import language_id, licenses, mixing, packing, quality_model, quality_rules, url_filter
+from acqflow.llm import language_id, license_templates, licenses, mixing, packing, quality_model, quality_rules, url_filter
 from tests.llm.texts import documents, frame, words
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -154,6 +154,28 @@ def test_licences_from_notices_and_folders(spark):
         "e/g.txt": (None, None), None: (None, None)}
 
 
+def test_licences_from_headers_and_full_texts(spark):
+    holder = "Copyright (c) 2021, Jane Invented\nAll rights reserved.\n\n"  # made up for the test
+    gpl = """the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version."""
+    full = {name: license_templates.full_text(name) for name in ("MIT", "BSD-3-Clause", "BSD-2-Clause", "GPL-2.0", "LGPL-3.0", "Apache-2.0")}
+    files = {
+        **{f"{name}/LICENSE": (holder + text, name) for name, text in full.items()},
+        "MIT/x.c": ("int x;", "MIT"),
+        "1.txt": ("MIT License", "MIT"), "2.txt": ("Some text.\nLicensed under the MIT License. More text.", "MIT"),
+        "3.txt": ("GNU GENERAL PUBLIC LICENSE", "GPL"), "4.txt": ("# SPDX-License-Identifier: MIT\nx = 1", "MIT"),
+        "5.txt": ("// SPDX-License-Identifier: GPL-2.0-or-later OR Zlib", "GPL-2.0 OR Zlib"),
+        "6.c": (f"/*\n * Frobnicate is free software: you can redistribute it and/or modify it under\n * {gpl.format(3)}\n */\nint x;", "GPL-3.0"),
+        "7.c": (f"/*\n * This program is free software; you can redistribute it and/or modify it under\n * {gpl.format(2)}\n */\nint x;", "GPL-2.0"),
+        "8.py": ("# " + (holder + license_templates.APACHE_HEADER).replace("\n", "\n# ") + "\nimport os", "Apache-2.0"),
+        "9.txt": (holder, "all-rights-reserved"), "10.txt": ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        "11.txt": ("You need a driving licence and written permission to enter the yard.", None)}
+    rows = [(path, text) for path, (text, _) in files.items()]
+    found = licenses.file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r.path: r.license for r in found} == {path: license for path, (_, license) in files.items()}
+
+
 def test_every_stage_takes_odd_and_empty_documents(spark):
     for rows in (None, []):
         docs = frame(spark, rows)
