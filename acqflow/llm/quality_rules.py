@@ -12,7 +12,12 @@ MAX_REPEATED = 20  # percent of words in repeated windows
 WINDOW_WORDS = 5
 MIN_KEPT = 0.5  # share of words in lines that pass
 SYMBOLS = "#*$%&|<>"
-PUNCTUATION = "[.,:;!?…。，！？]"
+# Marks of all scripts that end or part sentences. Thai and Lao have none, so their letters stand for them.
+PUNCTUATION = (r"[.,:;!?…‼⁇-⁉\p{IsThai}\p{IsLao}"
+               r"[\p{Po}&&[^\x{0}-\x{36F}\x{2000}-\x{206F}＂＃％＆＇＊／＠＼]]]")
+MENU_WORDS = 4  # most words of a menu entry
+MAX_MENU = 0.5  # share of a line's words in menu entries
+MAX_BOILERPLATE = 0.1  # share of a line's words in boilerplate phrases
 BOILERPLATE = (r"(?i)\b(terms of (use|service)|privacy policy|cookies?|sign up|log ?in|subscribe|javascript|"
                r"click here|powered by)\b")
 
@@ -25,8 +30,9 @@ def with_quality(docs: DataFrame) -> DataFrame:
     n_repeat_words (words inside windows of five words that occur twice or more).
     ``base_failed``: under ten words, or over a fifth of them repeated.
 
-    Then each line is judged alone. It fails without any punctuation, as
-    navigation (parts between bars), as boilerplate, or as noise (runs of symbols
+    Then each line is judged alone, however long. It fails without any punctuation, as
+    navigation (half its words in short parts between bars), as boilerplate (a tenth of its words
+    in such phrases, so that an article may mention cookies), or as noise (runs of symbols
     or of exclamation marks on most words). Licence notices are no boilerplate.
     ``clean_text`` keeps the other lines; a text that loses over half its words
     is rejected. A null text counts as empty, is rejected and has an empty clean_text.
@@ -50,10 +56,18 @@ def with_quality(docs: DataFrame) -> DataFrame:
         "filter(_sorted, (x, n) -> x.h = get(_sorted, n - 1).h OR x.h = get(_sorted, n + 1).h)"))
     repeated = F.expr(f"size(array_distinct(flatten(transform(_repeats, x -> sequence(x.i, x.i + {WINDOW_WORDS - 1})))))")
 
+    def number_of_words(x):
+        return F.size(F.array_remove(F.split(x, SPACES), ""))
+
     def passes(line):
         marked = F.regexp_count(line, F.lit(r"[#*$%&]{3}|!!")) * 2
-        return (line.rlike(PUNCTUATION) & ~line.rlike(r"\S \| \S") & ~line.rlike(BOILERPLATE)
-                & (marked <= F.size(F.split(line, SPACES))))
+        parts = F.split(line, r" \| ")
+        entries = F.filter(parts, lambda x: number_of_words(x) <= MENU_WORDS)
+        menu = line.rlike(r"\S \| \S") & (
+            number_of_words(F.array_join(entries, " ")) >= MAX_MENU * number_of_words(F.array_join(parts, " ")))
+        phrases = F.array_join(F.regexp_extract_all(line, F.lit(BOILERPLATE), 0), " ")
+        boilerplate = line.rlike(BOILERPLATE) & (number_of_words(phrases) >= MAX_BOILERPLATE * number_of_words(line))
+        return line.rlike(PUNCTUATION) & ~menu & ~boilerplate & (marked <= F.size(F.split(line, SPACES)))
 
     rows = rows.withColumn("_clean", F.filter("_lines", passes))
     n_words = F.size("_words").cast("long")

@@ -91,6 +91,18 @@ def test_rules_drop_lines_and_texts(spark):
     assert {r.clean_text for r in rows if r.doc_id < 2} == {clean}
 
 
+def test_rules_judge_long_lines_by_their_share(spark):
+    article = "The bakery on the corner sells bread, and {} on Sundays, which people come from other towns to buy. " \
+              "It opened long ago, when the street had no other shop, and has hardly changed since."
+    good = [article.format(x) for x in ("cookies", "javascript mugs", "tea | coffee", "log in hand")]
+    good += ["यह एक साधारण वाक्य है जो किसी दुकान के बारे में है।", "یہ ایک سادہ جملہ ہے جو ایک دکان کے بارے میں ہے۔"]
+    bad = ["We use cookies. Subscribe, sign up or log in to read more of it.", "Home. | About us. | Contact. | News. | More. | Sport. | Weather. | Help.",
+           "one two three four five six seven eight nine ten eleven"]
+    rows = [(i, t, None, None, 0, None) for i, t in enumerate([*good, *bad])]
+    found = quality_rules.with_quality(frame(spark, rows)).collect()
+    assert {r.doc_id: r.kept for r in found} == {i: i < len(good) for i in range(len(rows))}
+
+
 def test_languages_and_spans(spark):
     letters = {"aa": "abcdefg", "bb": "mnopqrs", "ru": "абвгдеж"}
     rows = [(i, words(40, i, letters[lang]), lang, None, 0, None) for i in range(60) for lang in letters]
