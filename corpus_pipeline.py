@@ -19,8 +19,15 @@ from acqflow.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a recognised language, which becomes their ``lang``; texts without letters go."""
-    found = language_id.with_language(docs, language_id.fit(docs))
+    """Documents with a recognised language, which becomes their ``lang``; texts without letters go.
+
+    The languages are learnt from the documents' own ``lang``. Where that is null throughout
+    there is nothing to recognise: all texts with letters stay, and so does their ``lang``.
+    """
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.with_language(docs, model)
     return found.filter(F.col("lang_pred") != language_id.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 

@@ -188,6 +188,12 @@ def test_licences_from_headers_and_full_texts(spark):
     assert {r.path: r.license for r in found} == {path: license for path, (_, license) in files.items()}
 
 
+def test_documents_without_any_language_stay(spark):
+    rows = [(i, text, None, "s", 0, None) for i, text in enumerate(["some words", "слова", "12 !?", "", None])]
+    found = corpus_pipeline.known_language(spark, frame(spark, rows), "").collect()
+    assert {(r.doc_id, r.text, r.lang) for r in found} == {(0, "some words", None), (1, "слова", None)}
+
+
 def test_every_stage_takes_odd_and_empty_documents(spark):
     for rows in (None, []):
         docs = frame(spark, rows)
