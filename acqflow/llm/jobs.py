@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acqflow.llm import embedding_neighbours, language_id, mixing, packing, quality_model, quality_rules, simhash, suffix_dedup, url_filter
+from acqflow.llm import (
+    embedding_neighbours, language_id, mixing, packing, periodic_runs, quality_model, quality_rules, simhash,
+    suffix_dedup, url_filter,
+)
 from acqflow.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -99,3 +102,22 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return suffix_dedup.without_repeats(docs, REPEAT_BYTES).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Of each document (doc_id, text) the number of its periodic runs, the one with most periods, and digests.
+
+    Of several runs with as many periods, the first to start counts, then that of the smallest period.
+    ``runs_sha256`` covers a line ``start,length,period`` for each run, ``collapsed_sha256`` the text
+    without the repeats.
+    """
+    most = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"] / r["period"]).alias("order"), r["start"].alias("start"), r["period"].alias("period"),
+        r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic_runs.with_runs(docs.select("doc_id", "text")).withColumn("most", most)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length DIV most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
