@@ -6,14 +6,17 @@ document, page or vector; what it computes and its settings stand in its docstri
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acqflow.llm import (
-    embedding_neighbours, language_id, mixing, packing, periodic_runs, quality_model, quality_rules, simhash,
-    suffix_dedup, url_filter,
+    conversation_trie, embedding_neighbours, language_id, mixing, packing, periodic_runs, quality_model, quality_rules,
+    simhash, suffix_dedup, url_filter,
 )
 from acqflow.sources.tables import read_table
 
@@ -121,3 +124,39 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.expr("1000 * most.length DIV most.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def _joined_digests(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each key's pieces, which arrive in order; only the running digest is kept."""
+    last, digest = None, None
+    for batch in rows:
+        done = []
+        for *key, piece in zip(*(batch[c].to_pylist() for c in (*conversation_trie.KEY, "piece")), strict=True):
+            if key != last:
+                if last:
+                    done.append((*last, digest.hexdigest()))
+                last, digest = key, hashlib.sha256(piece.encode())
+            else:
+                digest.update(b"," + piece.encode())
+        yield pa.RecordBatch.from_pylist([dict(zip(_DIGESTS.names, d, strict=True)) for d in done], schema=_DIGESTS)
+    if last:
+        yield pa.RecordBatch.from_pylist([dict(zip(_DIGESTS.names, (*last, digest.hexdigest()), strict=True))], schema=_DIGESTS)
+
+
+_DIGESTS = pa.schema([("high", pa.int64()), ("low", pa.int64()), ("ends_sha256", pa.string())])
+
+
+def trie_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Each beginning that conversations share, with its subtree's leaves and savings.
+
+    ``ends_sha256`` covers the ids of the conversations that end there, in order and joined by commas.
+    """
+    nodes, ends = conversation_trie.prefix_trie(turns, conversations)
+    # Ids are distinct, so a range of them is a small list, however many conversations end alike.
+    ranges = ends.groupBy(*conversation_trie.KEY, F.floor(F.col("conv_id") / 1024).alias("range")).agg(
+        F.array_join(F.sort_array(F.collect_list("conv_id")), ",").alias("piece"))
+    digests = (ranges.repartition(*conversation_trie.KEY).sortWithinPartitions(*conversation_trie.KEY, "range")
+               .mapInArrow(_joined_digests, "high long, low long, ends_sha256 string"))
+    return nodes.join(digests, list(conversation_trie.KEY), "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"), "preorder")

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from acqflow.llm import jobs, periodic_runs
@@ -40,9 +41,19 @@ def repetitive_texts(count):
         yield " \n".join(words)
 
 
-@pytest.mark.parametrize("longest_block", [8, 512])
-def test_all_runs_are_found(spark, monkeypatch, longest_block):
+@pytest.mark.parametrize("longest_block", [8, 16, 512])
+def test_long_blocks_are_compared_in_part(monkeypatch, longest_block):
     monkeypatch.setattr(periodic_runs, "LONGEST_BLOCK", longest_block)
+    texts = [t.split() for t in repetitive_texts(100)]
+    found = periodic_runs.periodic_runs(np.array([ord(w) for t in texts for w in t]), np.array([len(t) for t in texts]))
+    want, at = [], 0
+    for text in texts:
+        want += [(at + start, at + start + length, period) for start, length, period in every_run(text)]
+        at += len(text)
+    assert sorted(map(tuple, found.tolist())) == sorted(want)
+
+
+def test_all_runs_are_found(spark):
     texts = [*repetitive_texts(300), *[d[1] for d in documents()], "x " * 5000, ("ab " * 60 + "c ") * 40]
     docs = spark.createDataFrame([(t, i, "old") for i, t in enumerate(texts)], "text string, doc_id long, runs string").coalesce(1)
     got = {r.doc_id: r for r in periodic_runs.with_runs(docs).collect()}
