@@ -69,7 +69,7 @@ def sums_to_the_end(links: DataFrame, weights: list[str]) -> DataFrame:
     left = links.count()
     while left > (1 if rounds else 0):
         def drawn(column: str, turn: int = len(rounds)):
-            return F.struct(F.xxhash64(F.lit(turn), column), column)
+            return F.struct(F.xxhash64(F.lit(turn), column).alias("draw"), F.col(column).alias("element"))
         meeting = F.when(F.col("after") < 0, drawn("node")).otherwise(F.least(drawn("node"), drawn("after")))
         tasks = -(-left // BLOCK)
         dealt = links.repartition(tasks, meeting) if tasks > 1 else links.repartition(1)
