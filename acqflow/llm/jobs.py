@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from acqflow.llm import (
     conversation_trie, embedding_neighbours, language_id, mixing, packing, periodic_runs, quality_model, quality_rules,
-    simhash, suffix_dedup, url_filter,
+    secrets, simhash, suffix_dedup, url_filter,
 )
 from acqflow.sources.tables import read_table
 
@@ -160,3 +160,20 @@ def trie_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     return nodes.join(digests, list(conversation_trie.KEY), "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"), "preorder")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, tokens and keys in every document: counts of the patterns' spans, and all spans as text.
+
+    Spans read ``kind:start:end``, in characters, joined by commas.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secrets.with_secrets(docs, secrets.fit(docs)).drop("text")
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    own = F.filter("secrets", lambda s: s["kind"] != secrets.TAGGED)
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *[count(kind) for kind in secrets.PATTERNS],
+        F.sha2(listed(own).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
