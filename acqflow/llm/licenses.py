@@ -20,14 +20,14 @@ LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-._].*)?$"
 # Who holds the copyright, and since when, tells nothing about the licence.
 HOLDER = (r"(?im)^[^a-z\n]*(?:copyright\b(?=[^\n]*(?:\(c\)|©|[0-9]{4}))|\(c\) *[0-9]{4}|©)"
           r"[^\n]*?(?=\. |\.?$|all rights)")
-IDENTIFIER = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)"
-EMPTY_LINES = r"\n(?:[^\p{L}\p{N}\n]*\n)+"
+IDENTIFIER = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*+)"
+EMPTY_LINES = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
 COMMENTS = (r'(?m)(?:^[ \t]*(?:#|//|/?\*|--|;|%)[^\n]*(?:\n|\z))++', r"(?s)/\*.*?\*/", r"(?s)<!--.*?-->", r'(?s)""".*?"""')
 STATED = 1 << 30  # length that an identifier counts for: more than any text
 
 
 def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:\.[\p{N}]+)*"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]++(?:\.[\p{N}]++)*+"), 0)
 
 
 def template_weights(templates: Iterable[tuple[str, str]]) -> list[tuple[str, float, list[tuple[int, str, int, float]]]]:
@@ -127,9 +127,9 @@ def file_licenses(files: DataFrame, templates: Iterable[tuple[str, str]] | None
     nearest = (files.select(folder.alias("folder")).filter("folder IS NOT NULL").distinct()
                .select("folder", F.explode(F.array_distinct(above)).alias("above")).join(folders, "above")
                .groupBy("folder").agg(F.max(F.struct(F.length("above"), "above", "inherited")).alias("near")))
-    return (files.drop("text").withColumn("folder_", folder).join(own, "path", "left")
-            .join(nearest.withColumnRenamed("folder", "folder_"), "folder_", "left")
+    return (files.drop("text").withColumn("folder_", folder).join(own.withColumnRenamed("own", "own_"), "path", "left")
+            .join(nearest.select(F.col("folder").alias("folder_"), F.col("near").alias("near_")), "folder_", "left")
             .select(*[c for c in files.columns if c != "text"],
-                    F.coalesce("own.license", "near.inherited.license").alias("license"),
-                    F.coalesce("own.similarity", "near.inherited.similarity").alias("similarity"),
-                    F.when(F.col("own").isNotNull(), F.col("path")).otherwise(F.col("near.above")).alias("license_from")))
+                    F.coalesce("own_.license", "near_.inherited.license").alias("license"),
+                    F.coalesce("own_.similarity", "near_.inherited.similarity").alias("similarity"),
+                    F.when(F.col("own_").isNotNull(), F.col("path")).otherwise(F.col("near_.above")).alias("license_from")))

@@ -14,7 +14,7 @@ SEED = "mix"
 
 def word_count(text: str) -> Column:
     """Number of words; 0 for null and for a text without any."""
-    return F.coalesce(F.size(F.array_remove(F.split(text, SPACES), "")), F.lit(0)).cast("long")
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:

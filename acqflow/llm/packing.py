@@ -17,6 +17,7 @@ from acqflow.llm.shared import stored
 from acqflow.operators.ordering import with_position
 
 _CACHED_WORDS = 300_000
+_CACHED_LENGTH = 64  # longer words are not remembered
 # Words whose parts are found without the tokenizer's own, slower normalisation: ASCII and Western accented letters.
 _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 _PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
@@ -44,12 +45,17 @@ class WordTokenizer:
 
     def _part(self, part: str) -> bytes:
         if part not in self.parts:
+            if len(part) > _CACHED_LENGTH:
+                return self._tokens(part)
             if len(self.parts) >= _CACHED_WORDS:
                 self.parts = {}
-            written = part if part.isascii() else "".join(self.letters[b] for b in part.encode())
-            self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(written)], dtype="<u4").tobytes()
+            self.parts[part] = self._tokens(part)
         return self.parts[part]
 
+    def _tokens(self, part: str) -> bytes:
+        written = part if part.isascii() else "".join(self.letters[b] for b in part.encode())
+        return np.array([t.id for t in self.tokenizer.model.tokenize(written)], dtype="<u4").tobytes()
+
     def _word(self, word: str) -> bytes:
         if _PLAIN.fullmatch(word) and "<|" not in word:
             return b"".join(map(self._part, _PARTS.findall(word.lower())))
@@ -60,9 +66,14 @@ class WordTokenizer:
         words = text.replace("\n", " ").split(" ")
         if len(self.words) >= _CACHED_WORDS:
             self.words = {}
-        for word in set(words).difference(self.words):
+        new = set(words).difference(self.words)
+        for word in new:
             self.words[word] = self._word(word)
-        return b"".join(map(self.words.__getitem__, words))
+        ids = b"".join(map(self.words.__getitem__, words))
+        for word in new:
+            if len(word) > _CACHED_LENGTH:
+                del self.words[word]
+        return ids
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int) -> DataFrame:
@@ -150,11 +161,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` with sequence_id and offset: their places in as few sequences as best fit needs.
 
     ``pieces`` has doc_id, piece, start and length (1 to ``capacity``); its other
-    columns are kept. The plan comes from the number of pieces of each length
+    columns are kept, but for older ones of the new names. The plan comes from the number of pieces of each length
     (``capacity`` numbers at most). Sorting by length gives each piece its rank,
     and the rank its planned slot; pieces of a frequent length are spread over many tasks.
     """
-    pieces = stored(pieces, "pieces")
+    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     plan = best_fit_plan(counts, capacity)
     columns = pieces.columns

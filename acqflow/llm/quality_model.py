@@ -19,7 +19,7 @@ LEVELS = np.array([0.0005, 0.002, 0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9])
 STATISTICS = ("symbols", "capitals", "digits", "exclamations", "distinct words", "repeated neighbours",
               "repeated lines", "word length", "size", "recorded size")
 FEATURES = WORD_BUCKETS + len(STATISTICS) * (len(LEVELS) + 2)
-_CACHED_WORDS = 300_000
+_CACHED_WORDS, _CACHED_LENGTH = 300_000, 64
 
 
 class _WordCodes(dict):
@@ -28,7 +28,9 @@ class _WordCodes(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        self[word] = code = zlib.crc32(word.encode("utf-8", "replace"))
+        code = zlib.crc32(word.encode("utf-8", "replace"))
+        if len(word) <= _CACHED_LENGTH:
+            self[word] = code
         return code
 
 

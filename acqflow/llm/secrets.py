@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acqflow.llm.shared import stored
+
 # Kinds of spans in the order in which they are listed, the group that holds the secret, and its least length.
 PATTERNS = {
     "assign": (re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII), 2, 8),
@@ -239,7 +241,7 @@ class SecretTagger:
             at = end
 
 
-def train(features: np.ndarray, labels: np.ndarray, steps: int = 300, rate: float = 0.2, decay: float = 2e-4, batch: int = 128,
+def train(features: np.ndarray, labels: np.ndarray, steps: int = 500, rate: float = 0.2, decay: float = 2e-4, batch: int = 128,
           seed: int = 3) -> SecretTagger:
     """Largest likelihood of whole label chains, by AdaGrad over shuffled windows.
 
@@ -293,8 +295,11 @@ def fit(docs: DataFrame, sample_windows: int = 6000) -> SecretTagger:
             yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.list_(pa.int32())) for k in range(2)],
                                              names=["features", "labels"])
 
-    found = docs.select("text").mapInArrow(batches, "features array<int>, labels array<int>")
-    drawn = found.distinct().orderBy(F.xxhash64("features"), "features", "labels").limit(sample_windows).toPandas()
+    found = docs.select("text").mapInArrow(batches, "features array<int>, labels array<int>").distinct()
+    found = stored(found.withColumn("draw", F.xxhash64("features", "labels")), "secret-windows")
+    # The draws alone are sorted, so that no more than the drawn windows are sent anywhere.
+    last = found.select("draw").orderBy("draw").limit(sample_windows).agg(F.max("draw")).first()[0]
+    drawn = found.filter(F.col("draw") <= F.lit(last)).orderBy("draw", "features", "labels").toPandas()
     features = np.array(drawn["features"].tolist(), dtype=np.int64).reshape(len(drawn), WINDOW, -1)
     return train(features, np.array(drawn["labels"].tolist(), dtype=np.int64).reshape(len(drawn), WINDOW))
 

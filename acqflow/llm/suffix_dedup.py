@@ -205,10 +205,10 @@ def without_repeats(docs: DataFrame, length: int = 200, batches: int = 2) -> Dat
     added = {"kept": "binary", "n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint"}
     docs = docs.drop(*added)
     given = docs.columns
-    keyed = docs.withColumn("doc", row_key("doc_id", "text"))
-    spans = repeated_spans(keyed.select("doc", "text"), length, batches)
-    spans = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans_"))
-    rows = keyed.join(spans, "doc", "left").drop("doc")
+    keyed = docs.withColumn("doc_", row_key("doc_id", "text"))
+    spans = repeated_spans(keyed.select(F.col("doc_").alias("doc"), "text"), length, batches)
+    spans = spans.groupBy(F.col("doc").alias("doc_")).agg(F.collect_list(F.struct("start", "end")).alias("spans_"))
+    rows = keyed.join(spans, "doc_", "left").drop("doc_")
 
     def cut(batches_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_:
