@@ -25,15 +25,10 @@ def payload_schema(extra_fields: tuple[str, ...] = ()) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in (*EVENT_FIELDS, *extra_fields)])
 
 
-def _as_written(value: Column, field: str, parsed: Column) -> Column:
-    """A parsed field, with a decimal number's digits as the payload has them.
-
-    The parser writes 2.10 as 2.1 and 1e3 as 1000.0. The payload's own text is
-    taken where it is the same number.
-    """
-    raw = F.regexp_extract(value, rf'"?\b{field}"?\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(parsed.rlike(r"^-?[0-9]+(\.|[0-9.]*E)") & (raw.try_cast("double") == parsed.try_cast("double")),
-                  raw).otherwise(parsed)
+# A number that the parser would write in another form, such as 2.10, 1e3 or -0, behind a colon.
+_REWRITTEN_NUMBER = r":[ \t\n\r]*+(?:-0|-?[0-9]++[.eE])"
+# Everything up to the next number outside strings and names, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]|(?<=[\w$])[0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def parse_payload(value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
@@ -44,10 +39,24 @@ def parse_payload(value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
     scalars, several objects and text after the object are all refused. JSON
     strings keep case, spaces and Unicode; JSON numbers keep their literal text;
     JSON null or a missing field gives null.
+
+    The parser writes 2.10 as 2.1. Where that may happen, the fields come from a
+    second parse of the payload with its numbers put in quotes.
     """
     schema = payload_schema(extra_fields)
+
+    def objects(text: Column) -> Column:
+        return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+
     closed = F.when(value.rlike(r"\}[ \t\n\r]*\z"), value)  # else a stray bracket could end the array early
-    objects = F.from_json(F.concat(F.lit("["), closed, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
-    single = F.get(F.filter(F.array(objects), lambda found: F.size(found) == 1), F.lit(0))
-    return F.get(F.transform(single, lambda p: F.when(p.isNotNull(), F.struct(
-        *[_as_written(value, n, p[n]).alias(n) for n in schema.names]))), F.lit(0))
+    quoted = F.when(value.rlike(_REWRITTEN_NUMBER), F.regexp_replace(value, _NEXT_NUMBER, '$1"$2"'))
+    both = F.array(F.struct(objects(closed).alias("parsed"), objects(quoted).alias("as_written")))
+
+    def fields(found: Column) -> Column:
+        parsed, as_written = F.get(found["parsed"], F.lit(0)), F.get(found["as_written"], F.lit(0))
+        # Objects and arrays have numbers of their own, which must not appear in quotes.
+        return F.when(parsed.isNotNull(), F.struct(*[
+            F.when(as_written.isNotNull() & ~parsed[n].rlike(r"^[\[{]"), as_written[n]).otherwise(parsed[n]).alias(n)
+            for n in schema.names]))
+
+    return F.get(F.transform(F.filter(both, lambda found: F.size(found["parsed"]) == 1), fields), F.lit(0))

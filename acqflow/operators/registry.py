@@ -1,12 +1,16 @@
 """The durable registry of identities already credited with a new user.
 
+Identities are laid out by the hash of their key in ``PARTS`` parts, so that a
+lookup reads only the parts that can hold the identities at hand.
+
 Layout below one root folder:
 
-* ``history/`` - identities imported from an earlier system, one row per
+* ``history/part=P/`` - identities imported from an earlier system, one row per
   identity with the smallest batch id it was registered under;
 * ``batches/batch_id=N/`` - identities first credited by batch N of this
-  registry's writer, with the event that brought them (channel, version, time);
-* ``compacted/upto=C-<attempt>/`` - optional snapshots of history plus batches
+  registry's writer, with the event that brought them (channel, version, time),
+  sorted by part, so that a scan skips the row groups of other parts;
+* ``compacted/upto=C-<attempt>/part=P/`` - optional snapshots of history plus batches
   up to C in one table, committed when Spark's ``_SUCCESS`` marker is present.
 
 Batch N is checked only against history and batches below N. A replayed batch
@@ -30,6 +34,9 @@ from acqflow.operators import identity
 from acqflow.sinks import fs
 from acqflow.sinks.partitioned import overwrite_partitions, replace_partition
 
+# Parts that identities are divided into; fixed for the life of a registry.
+PARTS = 64
+
 BATCH_SCHEMA = T.StructType([
     T.StructField("phone_udid", T.StringType()),
     T.StructField("appkey", T.StringType()),
@@ -37,6 +44,7 @@ BATCH_SCHEMA = T.StructType([
     T.StructField("phone_softversion", T.StringType()),
     T.StructField("first_ts", T.TimestampType()),
     T.StructField("seq", T.LongType()),
+    T.StructField("part", T.IntegerType()),
     T.StructField("batch_id", T.LongType()),
 ])
 
@@ -44,6 +52,7 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("phone_udid", T.StringType()),
     T.StructField("appkey", T.StringType()),
     T.StructField("batch_id", T.LongType()),
+    T.StructField("part", T.IntegerType()),
 ])
 
 COMPACTED_SCHEMA = T.StructType([
@@ -51,9 +60,25 @@ COMPACTED_SCHEMA = T.StructType([
     T.StructField("appkey", T.StringType()),
     T.StructField("history_batch_id", T.LongType()),
     T.StructField("batch_id", T.LongType()),
+    T.StructField("part", T.IntegerType()),
 ])
 
 
+def part_of_identity() -> Column:
+    """The part that an identity belongs to."""
+    return F.pmod(F.xxhash64(*identity.identity_keys()), F.lit(PARTS)).cast("int").alias("part")
+
+
+def parts_of(identities: DataFrame) -> list[int]:
+    """The parts that hold ``identities``: ``PARTS`` numbers at most."""
+    return sorted(r.part for r in identities.select(part_of_identity()).distinct().collect())
+
+
+def _write_parts(rows: DataFrame, path: str, mode: str) -> None:
+    (rows.withColumn("part", part_of_identity()).hint("rebalance", "part").write.mode(mode)
+     .option("partitionOverwriteMode", "static").partitionBy("part").parquet(path))
+
+
 class IdentityRegistry:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -76,20 +101,20 @@ class IdentityRegistry:
         if replace or not fs.exists(self.spark, f"{self.history_path}/_SUCCESS"):
             history.agg(F.max("batch_id").alias("max_batch_id")).coalesce(1) \
                 .write.mode("overwrite").parquet(self.history_max_path)
-            identity.compact_registry(history).write.mode("overwrite").parquet(self.history_path)
+            _write_parts(identity.compact_registry(history), self.history_path, "overwrite")
 
     def write_batch(self, batch_id: int, first_events: DataFrame) -> None:
         """Replace batch ``batch_id``'s partition with these new first events."""
         rows = first_events.select(
             "phone_udid", "appkey", "cpid", "phone_softversion",
-            F.col("arrival_ts").alias("first_ts"), "seq")
-        replace_partition(rows, self.batches_path, batch_id=str(batch_id))
+            F.col("arrival_ts").alias("first_ts"), "seq", part_of_identity())
+        replace_partition(rows.sortWithinPartitions("part"), self.batches_path, batch_id=str(batch_id))
 
     def write_batches(self, first_events: DataFrame, batch_id: Column) -> None:
         """Register new first events as many batches in one write, each under its own ``batch_id``."""
         rows = first_events.select(
             "phone_udid", "appkey", "cpid", "phone_softversion",
-            F.col("arrival_ts").alias("first_ts"), "seq", batch_id.alias("batch_id"))
+            F.col("arrival_ts").alias("first_ts"), "seq", part_of_identity(), batch_id.alias("batch_id"))
         overwrite_partitions(rows, self.batches_path, ["batch_id"])
 
     def compact(self, upto: int) -> str:
@@ -103,7 +128,7 @@ class IdentityRegistry:
         compacted = rows.groupBy(*identity.IDENTITY).agg(
             F.min("history_batch_id").alias("history_batch_id"), F.min("batch_id").alias("batch_id"))
         target = f"{self.compacted_path}/upto={upto}-{uuid.uuid4().hex[:12]}"
-        compacted.write.mode("errorifexists").parquet(target)
+        _write_parts(compacted, target, "errorifexists")
         return target
 
     # -- reading ----------------------------------------------------------------
@@ -142,8 +167,8 @@ class IdentityRegistry:
                 best = (upto, folder)
         return best
 
-    def _known_upto(self, last: int, with_ids: bool = False) -> DataFrame:
-        """Identities of history and of batches up to ``last`` (inclusive)."""
+    def _known_upto(self, last: int, with_ids: bool = False, parts: list[int] | None = None) -> DataFrame:
+        """Identities of history and of batches up to ``last`` (inclusive), of all or some parts."""
         snap = self.latest_compaction()
         if snap is not None and snap[0] <= last:
             base = self.spark.read.schema(COMPACTED_SCHEMA).parquet(snap[1])
@@ -151,16 +176,18 @@ class IdentityRegistry:
         else:
             base = self.history().select(
                 *identity.IDENTITY, F.col("batch_id").alias("history_batch_id"),
-                F.lit(None).cast("long").alias("batch_id"))
+                F.lit(None).cast("long").alias("batch_id"), "part")
             later = [i for i in self._batch_ids() if i <= last]
         added = self._read_batches(later).select(
-            *identity.IDENTITY, F.lit(None).cast("long").alias("history_batch_id"), "batch_id")
+            *identity.IDENTITY, F.lit(None).cast("long").alias("history_batch_id"), "batch_id", "part")
         rows = base.unionByName(added)
+        if parts is not None:
+            rows = rows.filter(F.col("part").isin(parts))
         return rows if with_ids else rows.select(*identity.IDENTITY)
 
-    def known_before(self, batch_id: int) -> DataFrame:
-        """Identities registered by history or by batches below ``batch_id``."""
-        return self._known_upto(batch_id - 1)
+    def known_before(self, batch_id: int, parts: list[int] | None = None) -> DataFrame:
+        """Identities registered by history or by batches below ``batch_id``; with ``parts``, only these are read."""
+        return self._known_upto(batch_id - 1, parts=parts)
 
     def next_batch_id(self) -> int:
         ids = self._batch_ids()

@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from acqflow.functions.json_events import EVENT_FIELDS
 from acqflow.operators.events import parsed_payloads
-from acqflow.operators.counts import interval_counts
-from acqflow.operators.identity import IDENTITY, KEY_COLUMNS, known_app_events, not_in_registry
-from acqflow.operators.registry import IdentityRegistry
+from acqflow.operators.identity import IDENTITY
+from acqflow.streaming.credit_state import credited_events
 from acqflow.streaming.new_users import NewUserJob
 
 # The original job's micro-batch length; windows have the same length.
@@ -90,32 +89,19 @@ def start_new_users_state_store(job: NewUserJob, log_stream: DataFrame, checkpoi
                                 trigger: dict | None = None) -> StreamingQuery:
     """The new-user count with lifetime de-duplication kept in the state store.
 
-    ``dropDuplicates`` without a watermark passes each identity once over the
-    stream's life, so a batch never reads the registry of earlier batches: the
-    state store (RocksDB, checkpointed incrementally) holds them, partitioned by
-    key. Each batch then only drops identities of the imported history, writes
-    its identities to the registry folder for reference, and counts them.
-
-    Trade-off against ``start_new_user_stream``: when an identity has several
-    events in the batch that first sees it, any one of them may take the credit
-    (the state store keeps the first row it is handed, not the earliest), so the
-    channel, version, window and unknown-app filter follow that event.
-    Rejected payloads are not written here; run ``start_rejects_stream``.
+    The state (RocksDB, partitioned by identity) starts from the registry's history,
+    which only the first batch of a new checkpoint reads. Each later batch touches
+    the state of its own identities alone, writes the new ones to the registry
+    folder for reference, and counts them. An identity is credited to the first of its
+    events in the batch that brings it. Rejected payloads are not written here; run ``start_rejects_stream``.
     """
-    firsts = _once_per_identity(_events(log_stream).filter("valid").select("seq", "arrival_ts", *EVENT_FIELDS))
+    events = _events(log_stream).filter("valid")
+    fresh = credited_events(events, job.registry.history())
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        history = IdentityRegistry(batch.sparkSession, job.registry_root).history()
-        fresh = not_in_registry(batch.withColumn("app_name", F.col("appkey")), history)
-        fresh = fresh.drop(*KEY_COLUMNS)
-        job.registry.write_batch(batch_id, fresh)
-        credited = job.registry.batch(batch_id).select(
-            "phone_udid", "appkey", F.col("appkey").alias("app_name"), "cpid",
-            "phone_softversion", F.col("first_ts").alias("arrival_ts"))
-        if job.drop_unknown:
-            credited = known_app_events(credited)
-        job.write_counts(interval_counts(credited, job.minutes), batch_id)
-
-    return (firsts.writeStream.foreachBatch(per_batch)
+        job.registry.write_batch(batch_id, batch)
+        job.count_batch(batch_id)
+
+    return (fresh.writeStream.foreachBatch(per_batch).outputMode("update")
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or DEFAULT_TRIGGER)).start())

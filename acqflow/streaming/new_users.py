@@ -4,7 +4,8 @@ For batch N of the log:
 
 1. parse payloads once; quarantine the unparsable ones to ``rejects/batch_id=N``;
 2. take the first event of every identity in the batch;
-3. drop identities the registry held before batch N (history + batches < N);
+3. drop identities the registry held before batch N (history + batches < N),
+   reading only the registry's parts that can hold them;
 4. write the survivors to the registry as batch N;
 5. count the registry's batch N (read back, so the counts never recompute the
    batch) per app, channel, version and window, optionally without unknown
@@ -20,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,9 +31,9 @@ from acqflow.functions.labels import DAY_LEN
 from acqflow.operators import counts, identity
 from acqflow.operators.events import parsed_payloads
 from acqflow.operators.interval_lines import RECORD_FIELDS
-from acqflow.operators.registry import IdentityRegistry, drop_known
+from acqflow.operators.registry import IdentityRegistry, drop_known, parts_of
 from acqflow.sinks import fs
-from acqflow.sinks.partitioned import replace_partition
+from acqflow.sinks.partitioned import materialize, replace_partition
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
@@ -70,41 +70,42 @@ class NewUserJob:
 
     # -- one batch ----------------------------------------------------------------
     def process_batch(self, log: DataFrame, batch_id: int) -> None:
+        # Both steps are read twice. They are stored, not cached, so that a lost executor costs no second parse;
+        # the next batch replaces them.
+        staging = f"{self.registry.root}/staging"
         parsed_col = F.col("_p")
-        parsed = parsed_payloads(log.select("seq", "arrival_ts", "value")).select(
+        parsed = materialize(parsed_payloads(log.select("seq", "arrival_ts", "value")).select(
             "seq", "arrival_ts",
             parsed_col.isNotNull().alias("valid"),
             *[parsed_col[n].alias(n) for n in EVENT_FIELDS],
             F.when(parsed_col.isNull(),
                    F.col("value")).alias("value"),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rejects = (parsed.filter(~F.col("valid")).select("seq", "arrival_ts", "value")
-                       .dropDuplicates(["seq"]))
-            replace_partition(rejects, self.rejects_path, batch_id=str(batch_id))
-
-            events = parsed.filter("valid").drop("value", "valid")
-            firsts = identity.first_seen_keyed(events).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                fresh = drop_known(firsts, self.registry.known_before(batch_id))
-                self.registry.write_batch(batch_id, fresh)
-            finally:
-                firsts.unpersist()
-        finally:
-            parsed.unpersist()
+        ), f"{staging}/messages")
+        rejects = (parsed.filter(~F.col("valid")).select("seq", "arrival_ts", "value")
+                   .dropDuplicates(["seq"]))
+        replace_partition(rejects, self.rejects_path, batch_id=str(batch_id))
+
+        events = parsed.filter("valid").drop("value", "valid")
+        firsts = materialize(identity.first_seen(events), f"{staging}/first-events")
+        fresh = drop_known(firsts, self.registry.known_before(batch_id, parts_of(firsts)))
+        self.registry.write_batch(batch_id, fresh)
 
         if self.on_registry_written is not None:
             self.on_registry_written(batch_id)
 
+        self.count_batch(batch_id)
+        # Batches before this one are committed, so they can be folded into a snapshot.
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.registry.compact(batch_id - 1)
+
+    def count_batch(self, batch_id: int) -> None:
+        """Count the identities that the registry has for a batch, and write the counts."""
         credited = self.registry.batch(batch_id).select(
             "phone_udid", "appkey", F.col("appkey").alias("app_name"), "cpid",
             "phone_softversion", F.col("first_ts").alias("arrival_ts"))
         if self.drop_unknown:
             credited = identity.known_app_events(credited)
         self.write_counts(counts.interval_counts(credited, self.minutes), batch_id)
-        # Batches before this one are committed, so they can be folded into a snapshot.
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.registry.compact(batch_id - 1)
 
     def write_counts(self, interval: DataFrame, batch_id: int) -> None:
         """Replace everything that batch ``batch_id`` wrote before, on whatever days."""

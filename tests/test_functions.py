@@ -59,9 +59,11 @@ def test_record_rendering(spark):
 def test_payloads_are_one_strict_object_with_numbers_as_written(spark):
     from acqflow.functions.json_events import parse_payload
     given = {'{"cpid":"a"}': "a", ' {cpid:"a"} ': "a", '{"cpid":2.10}': "2.10", '{"cpid" : 1e3, "x":1}': "1e3", '{"cpid":"2.10"}': "2.10",
-             '{"cpid":1002}': "1002", '{"cpid":-0.50}': "-0.50", "{}": None}
+             '{"ext":{"cpid":2.1},"cpid":"2.10"}': "2.10", '{"note":"cpid: 2.1","cpid":"2.10"}': "2.10", '{"cpid":-0}': "-0",
+             '{"cpid":1e400}': "1e400", '{a1:[1.0,2],cpid:3.00}': "3.00", '{"x":"\\"cpid\\":1.5","cpid":1.50}': "1.50",
+             '{"cpid":{"a":1}, "b":1.0}': '{"a":1}', '{"cpid":1002}': "1002", '{"cpid":-0.50}': "-0.50", "{}": None}
     refused = ['{"cpid":"a"}{"cpid":"b"}', '{"cpid":"a"},{"cpid":"b"}', '{"cpid":"a"}}', '{"cpid":"a"} junk }', '[{"cpid":"a"}]', "", " ",
-               None, "1", "null", '{"cpid":"a"', "{'cpid':'a'}", '{"cpid":"a"}]', '{"cpid":NaN}']
+               None, "1", "null", '{"cpid":"a"', "{'cpid':'a'}", '{"cpid":01.0}', '{"cpid":"a"}]', '{"cpid":NaN}']
     rows = spark.createDataFrame([(v,) for v in [*given, *refused]], "value string").select("value", parse_payload(F.col("value")).alias("p"))
     found = {r.value: r.p for r in rows.collect()}
     assert {v: found[v].cpid for v in given} == given

@@ -1,8 +1,13 @@
 """Physical plans: built-in operators, partial aggregation and pruned scans."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from acqflow.operators.registry import IdentityRegistry, parts_of
 from acqflow.plans import acquisition, analytics, quality, registry_jobs, reports, rollups
+from acqflow.sources.tables import read_registry
 
 
 def plan(df) -> str:
@@ -103,3 +108,18 @@ def test_registry_anti_join_reuses_first_event_partitioning(spark, sf001):
     finally:
         for k, v in zip(keys, old):
             spark.conf.set(k, v)
+
+
+def test_a_lookup_reads_one_part_of_the_registry(spark, sf001, tmp_path):
+    registry = IdentityRegistry(spark, str(tmp_path))
+    registry.import_history(read_registry(spark, sf001))
+    one = spark.createDataFrame([("a device", "1001")], "phone_udid string, appkey string")
+    registry.write_batch(0, one.selectExpr("*", "'c' AS cpid", "'1' AS phone_softversion", "now() AS arrival_ts", "1L AS seq"))
+    parts = parts_of(one)
+    known = registry.known_before(1, parts)
+    assert len(parts) == 1
+    history, batches = [line for line in plan(known).splitlines() if "FileScan parquet" in line]
+    assert re.search(rf"PartitionFilters: \[[^]]*part#\d+ = {parts[0]}\)", history)
+    assert f"EqualTo(part,{parts[0]})" in batches
+    files = {r[0] for r in known.select(F.input_file_name()).collect()}
+    assert all("/batches/" in f or f"/part={parts[0]}/" in f for f in files)

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from acqflow.operators import identity
-from acqflow.plans import registry_jobs
+from acqflow.plans import acquisition, registry_jobs
 from acqflow.sources.log_stream import kafka_columns, read_log_files
 from acqflow.sources.tables import APP_LOG_SCHEMA, read_registry
 from acqflow.streaming import jobs
@@ -122,27 +122,23 @@ def test_kafka_projection(spark):
     assert row.arrival_ts == ts.replace(tzinfo=None)
 
 
-def test_state_store_mode_counts_the_same_identities(spark, hand_dir, tmp_path):
+def test_state_starts_from_the_history_and_reads_it_once(spark, hand_dir, tmp_path):
     root = str(tmp_path)
     landing = f"{root}/landing"
     job = NewUserJob(spark=spark, registry_root=f"{root}/registry", output_path=f"{root}/out",
                      rejects_path=f"{root}/rejects")
     job.registry.import_history(read_registry(spark, hand_dir))
-    for rows in _chunks():
+    for turn, rows in enumerate(_chunks()):
         _stage(spark, landing, rows)
         jobs.start_new_users_state_store(job, read_log_files(spark, landing, 1), f"{root}/ckpt",
                                          DRAIN).awaitTermination()
-    # Which event of an identity's first batch is credited is not fixed, so
-    # compare the new identities, not the per-channel counts.
-    from acqflow.plans import acquisition
+        if turn == 0:  # were the history read again, these identities would be missing at the end
+            everyone = registry_jobs.log_events(spark, hand_dir).selectExpr("phone_udid", "appkey", "-1L AS batch_id")
+            job.registry.import_history(everyone, replace=True)
+    # The chunks come in order, so each identity is credited to the same event as in a batch run.
+    assert spark_rows(job.totals()) == spark_rows(registry_jobs.new_users_with_history(spark, hand_dir))
     exact = acquisition.new_users_vs_history(spark, hand_dir).select(*identity.IDENTITY)
-    got = job.registry.batches().select(*identity.IDENTITY)
-    assert spark_rows(got) == spark_rows(exact)
-    reg = job.registry.identities()
-    assert reg.count() == reg.select(*identity.IDENTITY).distinct().count()
-    # Identities of later batches are never credited again.
-    assert job.registry.batches().select(*identity.IDENTITY).distinct().count() == \
-        job.registry.batches().count()
+    assert spark_rows(job.registry.batches().select(*identity.IDENTITY)) == spark_rows(exact)
 
 
 def test_empty_log_gives_empty_counts(spark, tmp_path):
