@@ -12,7 +12,7 @@ map task before the shuffle and cannot overload one reducer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +43,12 @@ def with_keys(df: DataFrame) -> DataFrame:
 
 
 def first_seen_keyed(events: DataFrame, tie_break: Sequence[Column] = (),
-                     carry: Sequence[str] = ()) -> DataFrame:
-    """``first_seen`` with the identity key columns kept, partitioned by them."""
+                     carry: Sequence[str] = (), also: Mapping[str, Column] | None = None) -> DataFrame:
+    """``first_seen`` with the identity key columns kept, partitioned by them.
+
+    ``also`` names further aggregates over all events of an identity.
+    """
+    also = also or {}
     ties = [c.alias(f"_tie{i}") for i, c in enumerate(tie_break)]
     fields = ("cpid", "phone_softversion", *carry)
     first = F.min(F.struct("arrival_ts", "seq", *ties, *fields)).alias("first")
@@ -52,10 +56,10 @@ def first_seen_keyed(events: DataFrame, tie_break: Sequence[Column] = (),
     app = F.when(~F.col("_app_null"), F.col("_app"))
     return (
         events.select(*identity_keys(), "arrival_ts", "seq", *ties, *fields)
-        .groupBy(*KEY_COLUMNS).agg(first)
+        .groupBy(*KEY_COLUMNS).agg(first, *[c.alias(name) for name, c in also.items()])
         .select(*KEY_COLUMNS, udid.alias("phone_udid"), app.alias("appkey"), app.alias("app_name"),
                 "first.cpid", "first.phone_softversion", "first.arrival_ts", "first.seq",
-                *[F.col(f"first.{c}") for c in carry])
+                *[F.col(f"first.{c}") for c in carry], *also)
     )
 
 

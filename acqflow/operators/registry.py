@@ -132,10 +132,12 @@ class IdentityRegistry:
         return target
 
     # -- reading ----------------------------------------------------------------
-    def history(self) -> DataFrame:
+    def history(self, parts: list[int] | None = None) -> DataFrame:
+        """Imported identities, of all or some parts."""
         if not fs.exists(self.spark, self.history_path):
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
+        rows = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
+        return rows if parts is None else rows.filter(F.col("part").isin(parts))
 
     def _batch_ids(self) -> list[int]:
         return sorted(int(d.split("=", 1)[1]) for d in fs.list_dirs(self.spark, self.batches_path)

@@ -39,6 +39,12 @@ def new_users_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 NEW_USERS_WITH_HISTORY_SQL = with_log(interval_cte("interval_counts", "fresh_known")) + """
 SELECT * FROM interval_counts"""
 
+STREAM_REGISTRY_LOOKUP_SQL = with_log() + """
+SELECT seq, arrival_ts, phone_udid, appkey,
+       (SELECT min(batch_id) FROM seen_identities r WHERE r.phone_udid IS NOT DISTINCT FROM e.phone_udid
+          AND r.appkey IS NOT DISTINCT FROM e.appkey) AS registered_batch
+FROM events e"""
+
 # Registry-checked counts without the unknown-app filter.
 NEW_USERS_ALL_APPS_SQL = with_log(interval_cte("interval_counts", "fresh")) + """
 SELECT * FROM interval_counts"""

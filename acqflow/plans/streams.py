@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from acqflow.functions.labels import HOUR_LEN, validate_period
 from acqflow.operators import counts
+from acqflow.operators.registry import IdentityRegistry
 from acqflow.session import apply_job_conf, run_dir
-from acqflow.sinks.partitioned import overwrite_partitions, replace_partition
+from acqflow.sinks.partitioned import materialize, overwrite_partitions, replace_partition
 from acqflow.sinks.fs import list_dirs
 from acqflow.sources.log_stream import read_log_files
 from acqflow.sources.tables import read_registry, table_path
 from acqflow.streaming import jobs
+from acqflow.streaming.corrections import LOOKUP_SCHEMA, read_corrected, start_corrected_counts, start_registry_lookup
 from acqflow.streaming.new_users import NewUserJob, parse_records, read_interval_output, read_records
 from acqflow.streaming.variants import LatestBatchJob, PerBatchDirectoryJob, ProcessingTimeJob
 
@@ -143,6 +145,25 @@ def stream_new_users_state_store(spark: SparkSession, data_dir: str) -> DataFram
     return job.registry.batches().select("phone_udid", "appkey")
 
 
+def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New-user counts of the stream in which late events take over the credit that is theirs."""
+    apply_job_conf(spark)
+    root = run_dir(spark, "stream_late_corrections")
+    history = materialize(read_registry(spark, data_dir), f"{root}/history")
+    start_corrected_counts(_log_stream(spark, data_dir), history, root, f"{root}/checkpoint", DRAIN).awaitTermination()
+    return read_corrected(spark, root).select(*counts.INTERVAL_COLUMNS)
+
+
+def stream_registry_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event of the stream with the batch that first registered its identity."""
+    apply_job_conf(spark)
+    root = run_dir(spark, "stream_registry_lookup")
+    registry = IdentityRegistry(spark, f"{root}/registry")
+    registry.import_history(read_registry(spark, data_dir))
+    start_registry_lookup(_log_stream(spark, data_dir), registry, root, f"{root}/checkpoint", DRAIN).awaitTermination()
+    return spark.read.schema(LOOKUP_SCHEMA).parquet(f"{root}/events").drop("batch_id").dropDuplicates(["seq"])
+
+
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined messages appended by the stream, redelivered copies removed."""
     apply_job_conf(spark)

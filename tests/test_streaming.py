@@ -1,14 +1,17 @@
 """Streaming jobs on made-up messages delivered in several files, with stops and restarts."""
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 
-from acqflow.operators import identity
+from acqflow.operators import counts, identity
+from acqflow.operators.registry import IdentityRegistry
 from acqflow.plans import acquisition, registry_jobs
 from acqflow.sources.log_stream import kafka_columns, read_log_files
 from acqflow.sources.tables import APP_LOG_SCHEMA, read_registry
-from acqflow.streaming import jobs
+from acqflow.streaming import corrections, jobs
 from acqflow.streaming.new_users import NewUserJob
 from acqflow.streaming.variants import ProcessingTimeJob
 from tests.oracle import spark_rows
@@ -141,6 +144,37 @@ def test_state_starts_from_the_history_and_reads_it_once(spark, hand_dir, tmp_pa
     assert spark_rows(job.registry.batches().select(*identity.IDENTITY)) == spark_rows(exact)
 
 
+def test_late_events_take_over_the_credit(spark, hand_dir, tmp_path):
+    root = str(tmp_path)
+    rows = sorted(hand_log(), key=lambda r: (r[1], r[0]))
+    history = read_registry(spark, hand_dir)
+    hours_written = []
+    for chunk in (rows[13:], rows[:6] + rows[15:], rows[4:14]):  # the latest first, copies again, the middle last
+        _stage(spark, f"{root}/landing", chunk)
+        corrections.start_corrected_counts(read_log_files(spark, f"{root}/landing", 1), history, root, f"{root}/ckpt",
+                                           DRAIN).awaitTermination()
+        hours_written.append({f: os.path.getmtime(f) for f in glob.glob(f"{root}/counts/hour=*/*.parquet")})
+    intervals = registry_jobs.new_users_with_history(spark, hand_dir)
+    got = corrections.read_corrected(spark, root)
+    assert spark_rows(got.select(*counts.INTERVAL_COLUMNS)) == spark_rows(intervals)
+    hourly = corrections.read_corrected(spark, root, hourly=True).withColumnRenamed("hour", "period").select(*counts.PERIOD_COLUMNS)
+    assert spark_rows(hourly) == spark_rows(counts.hourly(intervals).select(*counts.PERIOD_COLUMNS))
+    # The last batch held nothing of 13 o'clock, so that hour's files are still those of the batch before.
+    kept = [f for f in hours_written[2] if f in hours_written[1]]
+    assert kept and all("hour=2018112213" in f for f in kept)
+
+
+def test_registry_lookup_over_several_batches(spark, hand_dir, tmp_path):
+    root = str(tmp_path)
+    registry = IdentityRegistry(spark, f"{root}/registry")
+    registry.import_history(read_registry(spark, hand_dir))
+    for rows in (*_chunks(), _chunks()[0]):
+        _stage(spark, f"{root}/landing", rows)
+    corrections.start_registry_lookup(read_log_files(spark, f"{root}/landing", 1), registry, root, f"{root}/ckpt", DRAIN).awaitTermination()
+    got = spark.read.schema(corrections.LOOKUP_SCHEMA).parquet(f"{root}/events").drop("batch_id").dropDuplicates(["seq"]).collect()
+    assert len(got) == 15 and {r.seq: r.registered_batch for r in got if r.registered_batch is not None} == {16: -1}
+
+
 def test_empty_log_gives_empty_counts(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path / "empty"), app_log=[], seen=[])
     root = str(tmp_path / "root")
