@@ -4,7 +4,7 @@ Examples::
 
     spark-submit --py-files acqflow.zip acqflow/cli.py stream --kafka broker:9092 --topic mobile_info \\
         --history /data/seen_identities --root /data/acqflow
-    spark-submit --py-files acqflow.zip acqflow/cli.py rollup --lines /data/acqflow/intervals/batch_id=*/day=20260304 \\
+    spark-submit --py-files acqflow.zip acqflow/cli.py rollup --lines /data/acqflow/intervals/day=20260304 \\
         --period 2026030412 --out /data/acqflow/hourly --rejects /data/acqflow/hourly_rejects
 """
 
@@ -15,7 +15,7 @@ import argparse
 from acqflow.functions.labels import validate_period
 from acqflow.plans.registry_jobs import backfill, run_batch_job
 from acqflow.plans.rollups import run_period_rollup
-from acqflow.plans.streams import rollup_stream_output
+from acqflow.plans.streams import changed_hours, rollup_stream_output
 from acqflow.operators import events
 from acqflow.session import apply_job_conf, build_session
 from acqflow.sources.log_stream import read_kafka_log, read_log_files
@@ -59,7 +59,9 @@ def _parser() -> argparse.ArgumentParser:
 
     h = sub.add_parser("stream-rollup", help="hourly sums of the streaming job's interval output")
     h.add_argument("--root", required=True, help="the streaming job's root folder")
-    h.add_argument("--hours", nargs="*", help="yyyyMMddHH hours to roll up (default: all)")
+    some = h.add_mutually_exclusive_group()
+    some.add_argument("--hours", nargs="*", help="yyyyMMddHH hours to roll up (default: all)")
+    some.add_argument("--batches", nargs="*", type=int, help="redo only the hours that these batches wrote")
     h.add_argument("--out", required=True)
 
     f = sub.add_parser("backfill", help="recompute one day's interval counts")
@@ -102,7 +104,8 @@ def main(argv: list[str] | None = None) -> None:
             "input_file_name() AS path", "CAST(NULL AS INT) AS line_no", "value AS line")
         run_period_rollup(lines, args.period, args.out, args.rejects)
     elif args.job == "stream-rollup":
-        rollup_stream_output(spark, f"{args.root}/intervals", args.out, args.hours or None)
+        hours = changed_hours(spark, f"{args.root}/intervals", args.batches) if args.batches else args.hours or None
+        rollup_stream_output(spark, f"{args.root}/intervals", args.out, hours)
     elif args.job == "backfill":
         log = spark.read.schema(APP_LOG_SCHEMA).parquet(args.log)
         backfill(spark, events.parse_events(log, dedupe=False),

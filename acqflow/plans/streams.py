@@ -23,7 +23,7 @@ from acqflow.sources.log_stream import read_log_files
 from acqflow.sources.tables import read_registry, table_path
 from acqflow.streaming import jobs
 from acqflow.streaming.corrections import LOOKUP_SCHEMA, read_corrected, start_corrected_counts, start_registry_lookup
-from acqflow.streaming.new_users import NewUserJob, parse_records, read_interval_output, read_records
+from acqflow.streaming.new_users import NewUserJob, parse_records, read_interval_output, read_records, read_written_hours
 from acqflow.streaming.variants import LatestBatchJob, PerBatchDirectoryJob, ProcessingTimeJob
 
 DRAIN = {"availableNow": True}
@@ -102,24 +102,31 @@ ROLLUP_SCHEMA = ("appkey string, app_name string, cpid string, phone_softversion
                  "new_users bigint, day string, period string")
 
 
+def changed_hours(spark: SparkSession, output_path: str, batches: list[int]) -> list[str]:
+    """Hours (yyyyMMddHH) that these batches of the stream wrote counts for."""
+    return sorted(r.hour for r in read_written_hours(spark, output_path, batches).select("hour").distinct().collect())
+
+
 def rollup_stream_output(spark: SparkSession, output_path: str, out_path: str,
                          hours: list[str] | None = None) -> None:
     """Sum the stream's interval rows per hour and store them under ``day=/period=``.
 
     Without ``hours`` (yyyyMMddHH), every hour present is replaced. With them, only those
-    are, also where no row is left for one. A window belongs to the hour of its
-    end and is stored under the day of its start, so the day before is read too.
-    Rows of all batches that wrote a window count.
+    are, also where no row is left for one; ``changed_hours`` names those that new batches wrote.
+    A window belongs to the hour of its end and is stored under the day of its start, so the
+    days before are read too, and no others. Rows of all batches that wrote a window count.
     """
-    if hours is None:
-        hourly = counts.rollup(read_interval_output(spark, output_path), HOUR_LEN)
-        overwrite_partitions(hourly.withColumn("day", F.substring("period", 1, 8)), out_path, ["day", "period"])
-        return
-    for hour in hours:
-        day = dt.datetime.strptime(validate_period(hour)[:8], "%Y%m%d")
-        days = [f"{d:%Y%m%d}" for d in (day - dt.timedelta(days=1), day)]
-        rows = counts.period_rollup(read_interval_output(spark, output_path, days=days), hour)
-        replace_partition(rows.drop("period"), out_path, day=days[1], period=hour)
+    days = None
+    if hours is not None:
+        ends = [dt.datetime.strptime(validate_period(hour)[:8], "%Y%m%d") for hour in hours]
+        days = sorted({f"{d:%Y%m%d}" for end in ends for d in (end - dt.timedelta(days=1), end)})
+    hourly = counts.rollup(read_interval_output(spark, output_path, days=days), HOUR_LEN)
+    if hours is not None:
+        hourly = hourly.filter(F.col("period").isin(hours))
+        left = {r.period for r in hourly.select("period").distinct().collect()}
+        for hour in set(hours) - left:
+            replace_partition(hourly.drop("period").limit(0), out_path, day=hour[:8], period=hour)
+    overwrite_partitions(hourly.withColumn("day", F.substring("period", 1, 8)), out_path, ["day", "period"])
 
 
 def stream_distinct_identities(spark: SparkSession, data_dir: str) -> DataFrame:

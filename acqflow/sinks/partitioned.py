@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -13,7 +13,7 @@ def partition_path(base: str, **parts: str) -> str:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
-                         fmt: str = "parquet") -> None:
+                         fmt: str = "parquet", options: Mapping[str, str] | None = None) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions present.
 
     Rows are clustered by the partition columns first, so that each task writes few
@@ -21,7 +21,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     """
     (df.hint("rebalance", *partition_cols).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_cols).format(fmt).save(path))
+       .partitionBy(*partition_cols).format(fmt).options(**(options or {})).save(path))
 
 
 def replace_partition(df: DataFrame, base: str, fmt: str = "parquet",

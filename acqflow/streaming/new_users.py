@@ -9,7 +9,7 @@ For batch N of the log:
 4. write the survivors to the registry as batch N;
 5. count the registry's batch N (read back, so the counts never recompute the
    batch) per app, channel, version and window, optionally without unknown
-   apps, and write them as text records under ``batch_id=N/day=D``.
+   apps, and write them as text records under ``day=D/batch_id=N``.
 
 Every write replaces only batch N's own partitions, so a batch replayed after a
 crash (between 4 and 5, say) produces exactly the same files. Counts are
@@ -27,13 +27,13 @@ from pyspark.sql import types as T
 
 from acqflow.functions import render
 from acqflow.functions.json_events import EVENT_FIELDS
-from acqflow.functions.labels import DAY_LEN
+from acqflow.functions.labels import DAY_LEN, HOUR_LEN
 from acqflow.operators import counts, identity
 from acqflow.operators.events import parsed_payloads
 from acqflow.operators.interval_lines import RECORD_FIELDS
 from acqflow.operators.registry import IdentityRegistry, drop_known, parts_of
 from acqflow.sinks import fs
-from acqflow.sinks.partitioned import materialize, replace_partition
+from acqflow.sinks.partitioned import materialize, overwrite_partitions, replace_partition
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
@@ -108,9 +108,12 @@ class NewUserJob:
         self.write_counts(counts.interval_counts(credited, self.minutes), batch_id)
 
     def write_counts(self, interval: DataFrame, batch_id: int) -> None:
-        """Replace everything that batch ``batch_id`` wrote before, on whatever days."""
+        """Replace everything that batch ``batch_id`` wrote before, on whatever days.
+
+        Counts lie below their day, so that reading a day lists that day's folder only. Which hours a
+        batch wrote is recorded first; rollups read it to redo just these.
+        """
         day = F.substring("start_minute", 1, DAY_LEN).alias("day")
-        target = f"{self.output_path}/batch_id={batch_id}"
         if self.sep == "\t":
             record = render.delimited_record([F.col(c) for c in RECORD_FIELDS], self.sep)
             out, fmt, options = interval.select(record.alias("value"), day), "text", {}
@@ -118,8 +121,14 @@ class NewUserJob:
             text = [render.escaped(F.col(c)).alias(c) for c in counts.DIMENSIONS]
             out = interval.select(*text, *RECORD_FIELDS[4:], day)
             fmt, options = "csv", csv_options(self.sep, write=True)
-        (out.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("day").format(fmt).options(**options).save(target))
+        found = {(r.day, r.hour) for r in interval.select(day, F.substring("end_minute", 1, HOUR_LEN).alias("hour")).distinct().collect()}
+        before = {(r.day, r.hour) for r in read_written_hours(self.spark, self.output_path, [batch_id]).collect()}
+        replace_partition(self.spark.createDataFrame(sorted(found | before), WRITTEN_SCHEMA).coalesce(1),
+                          f"{self.output_path}/{WRITTEN}", batch_id=str(batch_id))
+        out = out.withColumn("batch_id", F.lit(batch_id))
+        overwrite_partitions(out, self.output_path, ["day", "batch_id"], fmt, options)
+        for gone in {d for d, _ in before} - {d for d, _ in found}:
+            replace_partition(out.drop("day", "batch_id").limit(0), self.output_path, fmt, day=gone, batch_id=str(batch_id))
 
     # -- reading the results back -----------------------------------------------------
     def output_rows(self, days: list[str] | None = None) -> DataFrame:
@@ -170,19 +179,33 @@ def read_records(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     return parse_records(spark.read.schema("value string").text(path), sep)
 
 
+# Record of the hours that each batch wrote, in a folder that readers of the counts pass over.
+WRITTEN, WRITTEN_SCHEMA = "_written", "day string, hour string"
+
+
+def read_written_hours(spark: SparkSession, path: str, batches: list[int]) -> DataFrame:
+    """Days and hours that these batches of ``NewUserJob`` wrote counts for."""
+    folders = [f"{path}/{WRITTEN}/batch_id={b}" for b in batches]
+    folders = [f for f in folders if fs.exists(spark, f)]
+    return spark.read.schema(WRITTEN_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], WRITTEN_SCHEMA)
+
+
 def read_interval_output(spark: SparkSession, path: str, sep: str = "\t",
                          days: list[str] | None = None) -> DataFrame:
-    """Interval rows written by ``NewUserJob``; ``days`` limits the folders read."""
-    if not any(d.startswith(("batch_id=", "day=")) for d in fs.list_dirs(spark, path)):
+    """Interval rows written by ``NewUserJob``; with ``days``, no other day's folder is listed."""
+    if days is None:
+        folders = [path] if any(d.startswith("day=") for d in fs.list_dirs(spark, path)) else []
+    else:
+        folders = [f for f in (f"{path}/day={d}" for d in days) if fs.exists(spark, f)]
+    if not folders:
         return spark.createDataFrame([], CSV_RECORD_SCHEMA)
+    reader = spark.read.option("basePath", path)
     if sep == "\t":
-        rows = parse_records(spark.read.schema(RECORD_SCHEMA).text(path), sep)
+        rows = parse_records(reader.schema(RECORD_SCHEMA).format("text").load(folders), sep)
     else:
-        rows = spark.read.schema(CSV_RECORD_SCHEMA).options(**csv_options(sep, write=False)).csv(path)
+        rows = reader.schema(CSV_RECORD_SCHEMA).options(**csv_options(sep, write=False)).csv(folders)
         rows = rows.withColumns({c: render.unescaped(F.col(c)) for c in counts.DIMENSIONS})
-    if days is not None:
-        rows = rows.filter(F.col("day").isin(days))
-    return rows
+    return rows if days is None else rows.filter(F.col("day").isin(days))
 
 
 def sum_batches(rows: DataFrame) -> DataFrame:

@@ -76,6 +76,25 @@ def test_stream_output_rollup_for_chosen_hours(spark, tmp_path):
     assert {(r.cpid, r.new_users) for r in got.collect()} == {("a,b", 4), ("", 1)}
 
 
+def test_rollup_of_the_hours_that_a_batch_changed(spark, tmp_path):
+    from acqflow.plans.streams import ROLLUP_SCHEMA, changed_hours, rollup_stream_output
+    job, out, whole = _job(NewUserJob, spark, str(tmp_path)), str(tmp_path / "hourly"), str(tmp_path / "whole")
+    def row(start, end, n):
+        return "1", "1", "c", "1", start, end, n
+    job.write_counts(spark.createDataFrame([row("201811201200", "201811201209", 1), row("201811221250", "201811221259", 2)], COLUMNS), 0)
+    rollup_stream_output(spark, job.output_path, out)
+    job.write_counts(spark.createDataFrame([row("201811221250", "201811221259", 4), row("201811221300", "201811221309", 8)], COLUMNS), 1)
+    hours = changed_hours(spark, job.output_path, [1])
+    assert hours == ["2018112212", "2018112213"]
+    files = {f for f in job.output_rows(["20181121", "20181122"]).inputFiles()}
+    assert files and all("/day=20181122/" in f for f in files)
+    rollup_stream_output(spark, job.output_path, out, hours)
+    rollup_stream_output(spark, job.output_path, whole)
+    stored = spark.read.schema(ROLLUP_SCHEMA)
+    assert spark_rows(stored.parquet(out)) == spark_rows(stored.parquet(whole))
+    assert {r.new_users for r in stored.parquet(out).collect()} == {1, 6, 8}
+
+
 def test_batches_of_one_window_keep_their_own_folders(spark, tmp_path):
     job = _job(PerBatchDirectoryJob, spark, str(tmp_path))
     for batch_id in (0, 1):
