@@ -25,6 +25,7 @@ DOCUMENT_END = 1
 QUALITY_THRESHOLD = 0.3
 NEAR_COSINE = 0.98
 REPEAT_BYTES = 200
+INDEX_BATCHES = 4
 MIX_WEIGHTS = (3, 1, 2)
 MIX_SHARE, MIX_MOST = 1.5, 2.0
 LISTED_URLS = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
@@ -103,7 +104,7 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the bytes of repeated 200-byte strings, as counts and a digest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return suffix_dedup.without_repeats(docs, REPEAT_BYTES).select(
+    return suffix_dedup.without_repeats(docs, REPEAT_BYTES, INDEX_BATCHES).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 

@@ -41,7 +41,7 @@ def suffix_array(docs: DataFrame, length: int) -> DataFrame:
 class SuffixIndex:
     """Suffix arrays of growing size: (number of batches, suffixes), largest first.
 
-    A new batch is scanned against all levels for suffixes that start alike, and
+    A new batch is merged past all levels to find suffixes that start alike, and
     becomes the last level. Before the next one comes, levels of equal size merge
     into one of twice the size. So a suffix is rewritten a logarithmic number of
     times, and a scan meets a logarithmic number of levels.
@@ -55,10 +55,11 @@ class SuffixIndex:
         """Index a batch; returns the suffixes that it shares with itself or with earlier batches."""
         self._merge_equal_levels()
         new = stored(suffix_array(docs, length), "suffix-level")
-        seen = [level.select("suffix", F.lit(0).alias("new")) for _, level in self.levels]
-        both = reduce(DataFrame.unionByName, seen, new.select("suffix", F.lit(1).alias("new")))
-        shared = stored(both.groupBy("suffix").agg(F.count(F.lit(1)).alias("n"), F.max("new").alias("new"))
-                        .filter("n > 1 AND new = 1").select("suffix"), "shared-suffixes")
+        own = new.groupBy("suffix").agg(F.count(F.lit(1)).alias("n"))
+        # Each level and the new suffixes pass by each other in order, every suffix once.
+        found = [own.select("suffix").hint("merge").join(level.select("suffix").distinct(), "suffix", "left_semi")
+                 for _, level in self.levels]
+        shared = stored(reduce(DataFrame.unionByName, found, own.filter("n > 1").select("suffix")).distinct(), "shared-suffixes")
         self.levels.append((1, new))
         self.shared.append(shared)
         return shared
