@@ -46,6 +46,17 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
                          .alias("target"))
 
 
+def _rate() -> Column:
+    """How often a source's documents are taken on average; once each where it has no words."""
+    return F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
+
+
+def _copies(rate: Column, key: Column) -> Column:
+    """The whole part of ``rate``, and one more where a number drawn from ``key`` lies below its fraction."""
+    drawn = F.pmod(F.xxhash64(F.lit(SEED), key), F.lit(1 << 30)) / float(1 << 30)
+    return (F.floor(rate) + (drawn < rate - F.floor(rate)).cast("long")).cast("long")
+
+
 def with_copies(docs: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, source): doc_id, source, size, source_size, target, copies.
 
@@ -57,18 +68,19 @@ def with_copies(docs: DataFrame, weights: Sequence[float], share: float, most: f
     sizes = stored(docs.select("doc_id", "source", word_count("text").alias("size"),
                                row_key("doc_id", "text").alias("key")), "document-sizes")
     targets = source_targets(sizes, weights, share, most)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
-    drawn = F.pmod(F.xxhash64(F.lit(SEED), "key"), F.lit(1 << 30)) / float(1 << 30)
-    copies = (F.floor("rate") + (drawn < F.col("rate") - F.floor("rate")).cast("long")).cast("long")
     return (sizes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-            .withColumn("rate", rate)
-            .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), "key"))
+            .select("doc_id", "source", "size", "source_size", "target", _copies(_rate(), F.col("key")).alias("copies")))
 
 
 def mixed(docs: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
-    """``docs`` (doc_id, text, source and others) with every document as often as the mix takes it."""
-    copies = (with_copies(docs, weights, share, most).groupBy(F.col("key").alias("_key"), F.col("source").alias("_source"))
-              .agg(F.max("copies").alias("_copies")))
-    repeated = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return (docs.withColumn("_own", row_key("doc_id", "text")).join(copies, F.expr("_own = _key AND source <=> _source"))
-            .filter("_copies > 0").withColumn("_copy", repeated).select(*docs.columns))
+    """``docs`` (doc_id, text, source and others) with every document as often as ``with_copies`` says.
+
+    Each source's rate is stored first. Spark sees the size of that table and, unless there are
+    very many sources, sends it to the documents, which then draw their copies where they are read.
+    """
+    targets = source_targets(docs.select("source", word_count("text").alias("size")), weights, share, most)
+    rates = stored(targets.select(F.col("source").alias("source_"), _rate().alias("rate_")), "source-rates")
+    copies = _copies(rates["rate_"], row_key("doc_id", "text")).cast("int")
+    row = F.struct(*[docs[c] for c in docs.columns])
+    return (docs.join(rates, docs["source"].eqNullSafe(rates["source_"]))
+            .select(F.explode(F.array_repeat(row, copies)).alias("row")).select("row.*"))

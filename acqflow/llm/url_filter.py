@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from acqflow.llm.shared import stored
 
-FILTER_BLOCKS = 1 << 15  # 64-bit blocks of the Bloom filter: a quarter megabyte, whatever the list's length
+# 64-bit blocks of the Bloom filter. The most take about 50 MB in each executor and serve 4 million entries;
+# a longer list only lets more addresses through to the exact join.
+FEWEST_BLOCKS, MOST_BLOCKS = 1 << 15, 1 << 20
+KEYS_PER_BLOCK = 4
 BITS_PER_KEY = 4
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -22,6 +25,11 @@ def url_path(url: str) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def filter_blocks(keys: int) -> int:
+    """Blocks of a filter for so many keys: about one in 200 other addresses passes, up to the filter's largest size."""
+    return min(MOST_BLOCKS, max(FEWEST_BLOCKS, -(-keys // KEYS_PER_BLOCK)))
+
+
 def judge(pages: DataFrame, listed: DataFrame) -> DataFrame:
     """``pages`` (url and others) with host, path, rule and verdict.
 
@@ -31,7 +39,7 @@ def judge(pages: DataFrame, listed: DataFrame) -> DataFrame:
     named in ``rule``; a page that no entry fits is not listed: ``allow``, rule null.
 
     Each distinct address is looked up under all keys that could be listed. A
-    blocked Bloom filter of the list, small enough for every task, drops nearly all
+    blocked Bloom filter, sized by the list up to a fixed bound, drops nearly all
     of them; the rest meet the list itself in an exact join, which removes the
     filter's false hits. A null url has an empty host and path.
     """
@@ -42,10 +50,10 @@ def judge(pages: DataFrame, listed: DataFrame) -> DataFrame:
                                                                   F.max("labels").alias("labels"),
                                                                   F.max("levels").alias("levels")), "listed-urls")
     deepest = keys.agg(F.coalesce(F.max("labels"), F.lit(1)).alias("labels"),
-                       F.coalesce(F.max("levels"), F.lit(1)).alias("levels")).first()
+                       F.coalesce(F.max("levels"), F.lit(1)).alias("levels"), F.count(F.lit(1)).alias("n")).first()
     spread = "xxhash64(key, 'bits')"
     word = " | ".join(f"shiftleft(1L, CAST(shiftrightunsigned({spread}, {6 * i}) & 63 AS INT))" for i in range(BITS_PER_KEY))
-    block = f"pmod(xxhash64(key), {FILTER_BLOCKS})"
+    block = f"pmod(xxhash64(key), {filter_blocks(deepest['n'])})"
     bloom = keys.groupBy(F.expr(block).alias("block")).agg(F.bit_or(F.expr(word)).alias("set_bits"))
 
     urls = pages.select("url").distinct().select("url", url_host("url").alias("host"), url_path("url").alias("path"))
