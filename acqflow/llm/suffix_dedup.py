@@ -15,7 +15,8 @@ from acqflow.llm.suffix_sampling import CHUNK_BYTES, sampled_runs, window_starts
 
 # Passages that share a suffix and are compared in one task; more of them are compared window by window.
 GROUP = 8192
-RUN = "suffix long, passage long, doc long, windows long, starts array<long>"
+RUN = "suffix long, passage long, doc long, start long, windows long, again array<long>"
+PLACES = "IF(again IS NULL, 1, 1 + size(again))"
 
 
 def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -29,7 +30,7 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def suffix_array(docs: DataFrame, length: int) -> DataFrame:
     """The sampled suffixes of a batch of documents (doc, text), in the order of their hashed prefixes.
 
-    A passage that a document repeats is one row with all its starts.
+    A passage that a document repeats is one row: ``start`` is the first place, ``again`` has the others or is null.
     """
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -37,12 +38,16 @@ def suffix_array(docs: DataFrame, length: int) -> DataFrame:
             for runs in sampled_runs(*_bytes_of(batch["text"]), length):
                 key = np.stack([runs["text"], runs["suffix"], runs["passage"]])
                 order = np.lexsort((runs["start"], *key))
-                first = np.flatnonzero(np.append(True, (np.diff(key[:, order]) != 0).any(axis=0)))
-                starts = pa.ListArray.from_arrays(np.append(first, len(order)).astype(np.int32), pa.array(runs["start"][order]))
-                one = order[first]
+                later = np.append(False, (np.diff(key[:, order]) == 0).all(axis=0))
+                first = np.flatnonzero(~later)
+                places = np.diff(np.append(first, len(order))) - 1
+                again = pa.ListArray.from_arrays(np.append(0, np.cumsum(places)).astype(np.int32),
+                                                 pa.array(runs["start"][order[later]]), mask=pa.array(places == 0))
+                as_read = np.argsort(order[first])
+                one = order[first][as_read]
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c[one]) for c in (runs["suffix"], runs["passage"], ids[runs["text"]], runs["windows"])), starts],
-                    names=["suffix", "passage", "doc", "windows", "starts"])
+                    [*(pa.array(c[one]) for c in (runs["suffix"], runs["passage"], ids[runs["text"]], runs["start"], runs["windows"])),
+                     again.take(pa.array(as_read))], names=["suffix", "passage", "doc", "start", "windows", "again"])
     return docs.select("doc", "text").mapInArrow(batches, RUN).sortWithinPartitions("suffix")
 
 
@@ -63,7 +68,7 @@ class SuffixIndex:
         """Index a batch; returns the suffixes that it shares with itself or with earlier batches."""
         self._merge_equal_levels()
         new = stored(suffix_array(docs, length), "suffix-level")
-        own = new.groupBy("suffix").agg(F.sum(F.size("starts")).alias("n"))
+        own = new.groupBy("suffix").agg(F.sum(F.expr(PLACES)).alias("n"))
         # Each level and the new suffixes pass by each other in order, every suffix once.
         found = [own.select("suffix").hint("merge").join(level.select("suffix").distinct(), "suffix", "left_semi")
                  for _, level in self.levels]
@@ -174,10 +179,12 @@ def repeated_spans(docs: DataFrame, length: int, batches: int = 2) -> DataFrame:
         index.add(docs.filter(F.pmod(F.xxhash64("doc"), F.lit(batches)) == part), length)
     matches = stored(index.matches(), "suffix-matches")
     kinds = stored(matches.groupBy("suffix", "passage").agg(
-        F.sum(F.size("starts")).alias("n"),
-        F.min(F.struct("doc", F.col("starts")[0].alias("start"), "windows")).alias("one")), "passages")
-    whole = matches.join(kinds.filter("n > 1").select("suffix", "passage"), ["suffix", "passage"]).select(
-        "doc", "windows", F.explode("starts").alias("start")).select("doc", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("end"))
+        F.sum(F.expr(PLACES)).alias("n"),
+        F.min(F.struct("doc", "start", "windows")).alias("one")), "passages")
+    places = F.explode(F.expr("IF(again IS NULL, array(start), array_append(again, start))")).alias("start")
+    whole = (matches.join(kinds.filter("n > 1").select("suffix", "passage"), ["suffix", "passage"])
+             .select("doc", "windows", places)
+             .select("doc", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("end")))
 
     crowds = kinds.groupBy("suffix").agg(F.count(F.lit(1)).alias("crowd")).filter("crowd > 1")
     runs = (kinds.join(crowds, "suffix").groupBy(F.col("one.doc").alias("doc"))
