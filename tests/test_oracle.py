@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from acqflow.plans import acquisition, analytics, growth, migration, quality, registry_jobs, reports, rollups
+from acqflow.plans import acquisition, analytics, attribution, growth, migration, quality, registry_jobs, reports, rollups, usage
 from tests.oracle import diff, duck, spark_rows, sql_rows
 
-MODULES = (acquisition, rollups, growth, migration, analytics, registry_jobs, reports, quality)
+MODULES = (acquisition, rollups, growth, migration, analytics, registry_jobs, reports, quality, attribution, usage)
 
 
 def _cases():
