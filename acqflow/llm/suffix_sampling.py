@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 
 PREFIX = 32
-CHUNK_BYTES = 1 << 20  # bytes hashed at once; a task holds about 70 times as many
+CHUNK_BYTES = 1 << 18  # bytes hashed at once; a task holds about 70 times as many
 _POSITION_BITS = np.uint64(24)  # positions inside one chunk
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 
