@@ -8,13 +8,15 @@ from pyspark.sql import SparkSession
 
 # Settings every acqflow job expects. Labels are rendered in UTC, AQE re-plans
 # joins and shuffle sizes at run time, and dynamic partition overwrite lets a
-# rerun replace only the partitions it writes.
+# rerun replace only the partitions it writes. Rows go to Python in batches
+# limited by bytes, so that long texts don't fill a worker's memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
