@@ -2,6 +2,7 @@
 
 Corrected counts, below one root folder:
 
+* ``moved/batch_id=N/`` - identities whose credit batch N moved to an earlier event, with that event;
 * ``changes/hour=H/batch_id=N/`` - what batch N added to or took from the counts of hour H;
 * ``counts/hour=H/`` - the hour's counts per 10 minutes and for the whole hour, which are
   written together and so always agree.
@@ -21,13 +22,33 @@ from acqflow.operators import counts, events, identity
 from acqflow.operators.registry import IdentityRegistry, parts_of
 from acqflow.sinks import fs
 from acqflow.sinks.partitioned import materialize, overwrite_partitions, replace_partition
-from acqflow.streaming.credit_state import credited_events
+from acqflow.streaming.credit_state import EVENT, credited_events
 
 CHANGES_SCHEMA = ("appkey string, app_name string, cpid string, phone_softversion string, start_minute string, end_minute string, "
                   "new_users long, hour string, batch_id long")
 LOOKUP_SCHEMA = "seq long, arrival_ts timestamp, phone_udid string, appkey string, registered_batch long"
 
 
+def with_withdrawn(credits: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """``credits`` of one batch with change +1, and the events that lost the credit to them with change -1.
+
+    The event credited before is the first one, or that of the latest of the batches that moved the credit
+    already. Only these moves are read again, and only by a batch that moves credit itself.
+    """
+    spark, event = credits.sparkSession, [*identity.IDENTITY, *EVENT]
+    gained = credits.select(*event, F.lit(1).alias("change"))
+    moved = credits.filter("first IS NOT NULL")
+    if moved.isEmpty():
+        return gained
+    replace_partition(moved.select(*event), f"{root}/moved", batch_id=str(batch_id))
+    keys = identity.with_keys(moved).select(*identity.KEY_COLUMNS)
+    before = identity.with_keys(spark.read.schema(gained.drop("change").schema.add("batch_id", "long")).parquet(f"{root}/moved")
+                                .filter(F.col("batch_id") < batch_id).select(*event)).join(keys, list(identity.KEY_COLUMNS), "left_semi")
+    once = moved.select(*identity.IDENTITY, "first.*").unionByName(before.select(*event))
+    lost = once.groupBy(*identity.IDENTITY).agg(F.min(F.struct(*EVENT)).alias("lost"))
+    return gained.unionByName(lost.select(*identity.IDENTITY, "lost.*", F.lit(-1).alias("change")))
+
+
 def apply_changes(credits: DataFrame, batch_id: int, root: str) -> None:
     """Store what one batch changed, and sum the changed hours again.
 
@@ -38,7 +59,6 @@ def apply_changes(credits: DataFrame, batch_id: int, root: str) -> None:
     known = identity.known_app_events(credits.withColumn("app_name", F.col("appkey")))
     changed = counts.interval_counts(known, count=F.sum("change")).filter("new_users <> 0").select(
         "*", F.substring("start_minute", 1, HOUR_LEN).alias("hour"), F.lit(batch_id).cast("long").alias("batch_id"))
-    # The stored copy is read again, so that the stream's state is asked only once.
     changed = materialize(changed, f"{root}/staging")
     hours = [r.hour for r in changed.select("hour").distinct().collect()]
     if not hours:
@@ -55,8 +75,13 @@ def apply_changes(credits: DataFrame, batch_id: int, root: str) -> None:
 
 def start_corrected_counts(log_stream: DataFrame, history: DataFrame, root: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """New-user counts in which each identity is credited to its earliest event so far, however late it comes."""
-    changes = credited_events(events.parse_events(log_stream, dedupe=False), history, corrections=True)
-    return (changes.writeStream.foreachBatch(lambda batch, batch_id: apply_changes(batch, batch_id, root)).outputMode("update")
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        # The stored copy is read several times, so that the stream's state is asked only once.
+        credits = materialize(batch, f"{root}/credits")
+        apply_changes(with_withdrawn(credits, batch_id, root), batch_id, root)
+
+    credits = credited_events(events.parse_events(log_stream, dedupe=False), history, checkpoint)
+    return (credits.writeStream.foreachBatch(per_batch).outputMode("update")
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 

@@ -1,85 +1,60 @@
 """Which event each identity is credited to, kept as lifetime state of a stream.
 
-The state starts from the registry's history, which is read once, with the first
-batch of a new checkpoint. From then on a batch touches only the state of its own
-identities, and a restart goes on from the checkpoint without reading the history.
+The state is a running aggregate per identity, so Spark keeps and updates it without calling
+Python. It starts from the registry's history, which is copied into a new checkpoint and read with
+the first batch. From then on a batch touches only the state of its own identities, and a
+restart goes on from the checkpoint without reading the history.
+
+Batches are told apart by their start time, which the checkpoint keeps for batches that run again.
+The clock must not go back from one batch to the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from acqflow.functions.json_events import EVENT_FIELDS
 from acqflow.operators.identity import KEY_COLUMNS, with_keys
+from acqflow.sinks import fs
+from acqflow.sinks.partitioned import materialize
 
-EVENT = ("arrival_us", "seq", "cpid", "phone_softversion")
-EVENT_SCHEMA = "arrival_us long, seq long, cpid string, phone_softversion string"
-CHANGE_SCHEMA = f"phone_udid string, appkey string, {EVENT_SCHEMA}, change int"
-
-
-class CreditedEvent(StatefulProcessor):
-    """Passes on which event an identity is credited to: its first of the batch that brings it.
-
-    With ``corrections``, an earlier event that comes in a later batch takes the credit
-    over: the old event is passed on with change -1, the new one with +1. Identities of
-    the history are credited already and never passed on.
-    """
-
-    def __init__(self, corrections: bool = False):
-        self.corrections = corrections
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.credited = handle.getValueState("credited", EVENT_SCHEMA)
-
-    def handleInitialState(self, key: tuple, initialState: Row, timerValues) -> None:
-        self.credited.update((None, None, None, None))
+EVENT = ("arrival_ts", "seq", "cpid", "phone_softversion")
+_HISTORY = 0  # stands for the batch of identities that the history holds
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        before = self.credited.get()
-        if before is not None and (before[0] is None or not self.corrections):
-            return
-        first = min((tuple(r[c] for c in EVENT) for r in rows), key=lambda e: e[:2])
-        if before is not None and tuple(before[:2]) <= first[:2]:
-            return
-        self.credited.update(first)
-        udid, udid_null, app, app_null = key
-        identity = (None if udid_null else udid, None if app_null else app)
-        names = ("phone_udid", "appkey", *EVENT, "change")
-        for event, change in ((before, -1), (first, 1)):
-            if event is not None:
-                yield Row(**dict(zip(names, (*identity, *event, change), strict=True)))
 
-    def close(self) -> None:
-        pass
+def _history_stream(history: DataFrame, checkpoint: str) -> DataFrame:
+    """The identity keys of ``history`` as it was when ``checkpoint`` was new."""
+    path = f"{checkpoint}/history"
+    keys = with_keys(history.select("phone_udid", "appkey")).select(*KEY_COLUMNS)
+    if not fs.exists(history.sparkSession, f"{path}/_SUCCESS"):
+        materialize(keys.distinct(), path)
+    return history.sparkSession.readStream.schema(keys.schema).parquet(path)
 
 
-def _first_per_batch(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first event of each identity in every batch of rows, so that a busy identity sends few rows to its state's task."""
-    for batch in rows:
-        order = pc.sort_indices(batch, sort_keys=[("arrival_us", "ascending"), ("seq", "ascending")])
-        table = pa.Table.from_batches([batch.take(order)])
-        table = table.append_column("place", pa.array(range(len(table)), pa.int64()))
-        first = table.group_by(list(KEY_COLUMNS)).aggregate([("place", "min")])["place_min"]
-        yield from table.drop_columns("place").take(first).to_batches()
+def _batches_of_identities(events: DataFrame, history: DataFrame, checkpoint: str, **more: Column) -> DataFrame:
+    """State of the identities that a batch holds: ``first``, the earliest event of the batch that brought it, and ``latest`` batch.
 
-
-def credited_events(events: DataFrame, history: DataFrame, corrections: bool = False) -> DataFrame:
-    """Stream of (phone_udid, appkey, arrival_ts, seq, cpid, phone_softversion, change) for identities not in ``history``.
-
-    ``events`` is a stream with the event fields, arrival_ts and seq; ``history`` a table of identities.
+    ``more`` names further aggregates. Identities of the history are left out.
+    """
+    batch = F.unix_micros(F.current_timestamp()).alias("batch")
+    log = with_keys(events.select(*EVENT_FIELDS, "arrival_ts", "seq")).select(*KEY_COLUMNS, *EVENT, batch)
+    seen = _history_stream(history, checkpoint).withColumn("batch", F.lit(_HISTORY).cast("long"))
+    return (log.unionByName(seen, allowMissingColumns=True).groupBy(*KEY_COLUMNS)
+            .agg(F.min(F.struct("batch", *EVENT)).alias("first"), F.max("batch").alias("latest"),
+                 *[c.alias(name) for name, c in more.items()])
+            .filter(F.col("first.batch") != _HISTORY)
+            .withColumns({"phone_udid": F.when(~F.col("_udid_null"), F.col("_udid")),
+                          "appkey": F.when(~F.col("_app_null"), F.col("_app"))}))
+
+
+def credited_events(events: DataFrame, history: DataFrame, checkpoint: str) -> DataFrame:
+    """Stream of the identities not in ``history`` whose earliest event so far came with this batch, and that event.
+
+    ``first`` is null for an identity that the batch brings. Otherwise an earlier batch brought it,
+    and ``first`` is the event that was credited then.
     """
-    keyed = with_keys(events.select(*EVENT_FIELDS, F.unix_micros("arrival_ts").alias("arrival_us"), "seq")).select(
-        *KEY_COLUMNS, *EVENT)
-    first = keyed.mapInArrow(_first_per_batch, keyed.schema)
-    seen = with_keys(history.select("phone_udid", "appkey")).select(*KEY_COLUMNS).distinct()
-    changes = first.groupBy(*KEY_COLUMNS).transformWithState(
-        statefulProcessor=CreditedEvent(corrections), outputStructType=CHANGE_SCHEMA, outputMode="Update", timeMode="None",
-        initialState=seen.groupBy(*KEY_COLUMNS))
-    return changes.select("phone_udid", "appkey", F.timestamp_micros("arrival_us").alias("arrival_ts"),
-                          "seq", "cpid", "phone_softversion", "change")
+    found = _batches_of_identities(events, history, checkpoint, earliest=F.min(F.struct(*EVENT, "batch")))
+    first = F.when(F.col("first.batch") < F.col("latest"), F.struct(*[F.col(f"first.{c}") for c in EVENT]))
+    return found.filter(F.col("earliest.batch") == F.col("latest")).select(
+        "phone_udid", "appkey", *[F.col(f"earliest.{c}") for c in EVENT], first.alias("first"))

@@ -96,7 +96,7 @@ def start_new_users_state_store(job: NewUserJob, log_stream: DataFrame, checkpoi
     events in the batch that brings it. Rejected payloads are not written here; run ``start_rejects_stream``.
     """
     events = _events(log_stream).filter("valid")
-    fresh = credited_events(events, job.registry.history())
+    fresh = credited_events(events, job.registry.history(), checkpoint).filter("first IS NULL").drop("first")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         job.registry.write_batch(batch_id, batch)

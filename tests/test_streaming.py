@@ -164,6 +164,20 @@ def test_late_events_take_over_the_credit(spark, hand_dir, tmp_path):
     assert kept and all("hour=2018112213" in f for f in kept)
 
 
+def test_credit_moves_back_batch_by_batch(spark, tmp_path):
+    root, history = str(tmp_path), spark.createDataFrame([], "phone_udid string, appkey string, batch_id long")
+    steps = []
+    for seq, hour in ((1, 9), (2, 7), (4, 6), (2, 7), (5, 5)):  # made up: one user, mostly ever earlier events
+        message = f'{{"phone_udid": "u1", "appkey": "1", "cpid": "c{hour}", "phone_softversion": "1"}}'
+        _stage(spark, f"{root}/landing", [(seq, dt.datetime(2026, 3, 2, hour), None, message)])
+        query = corrections.start_corrected_counts(read_log_files(spark, f"{root}/landing"), history, root, f"{root}/ckpt", DRAIN)
+        query.awaitTermination()
+        steps.append([(r.cpid, r.new_users) for r in corrections.read_corrected(spark, root).collect()])
+        # Spark itself keeps the state; no Python call per user.
+        assert [o.operatorName for o in query.lastProgress.stateOperators] == ["stateStoreSave"]
+    assert steps == [[(f"c{hour}", 1)] for hour in (9, 7, 6, 6, 5)]
+
+
 def test_registry_lookup_over_several_batches(spark, hand_dir, tmp_path):
     root = str(tmp_path)
     registry = IdentityRegistry(spark, f"{root}/registry")
