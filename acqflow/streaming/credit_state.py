@@ -48,6 +48,16 @@ def _batches_of_identities(events: DataFrame, history: DataFrame, checkpoint: st
                           "appkey": F.when(~F.col("_app_null"), F.col("_app"))}))
 
 
+def new_identities(events: DataFrame, history: DataFrame, checkpoint: str) -> DataFrame:
+    """Stream of the identities not in ``history``, each once, with its earliest event of the batch that brings it.
+
+    ``events`` is a stream with the event fields, arrival_ts and seq; ``history`` a table of identities.
+    """
+    found = _batches_of_identities(events, history, checkpoint)
+    return found.filter(F.col("first.batch") == F.col("latest")).select(
+        "phone_udid", "appkey", *[F.col(f"first.{c}") for c in EVENT])
+
+
 def credited_events(events: DataFrame, history: DataFrame, checkpoint: str) -> DataFrame:
     """Stream of the identities not in ``history`` whose earliest event so far came with this batch, and that event.
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from acqflow.functions.json_events import EVENT_FIELDS
 from acqflow.operators.events import parsed_payloads
 from acqflow.operators.identity import IDENTITY
-from acqflow.streaming.credit_state import credited_events
+from acqflow.streaming.credit_state import new_identities
 from acqflow.streaming.new_users import NewUserJob
 
 # The original job's micro-batch length; windows have the same length.
@@ -96,7 +96,7 @@ def start_new_users_state_store(job: NewUserJob, log_stream: DataFrame, checkpoi
     events in the batch that brings it. Rejected payloads are not written here; run ``start_rejects_stream``.
     """
     events = _events(log_stream).filter("valid")
-    fresh = credited_events(events, job.registry.history(), checkpoint).filter("first IS NULL").drop("first")
+    fresh = new_identities(events, job.registry.history(), checkpoint)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         job.registry.write_batch(batch_id, batch)

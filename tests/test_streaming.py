@@ -199,3 +199,13 @@ def test_empty_log_gives_empty_counts(spark, tmp_path):
     from acqflow.sources.tables import read_app_log
     job = rj.run_batch_job(spark, read_app_log(spark, folder), read_registry(spark, folder), root, batch_id=0)
     assert job.totals().count() == 0
+
+
+def test_new_users_from_state_need_no_python_call_per_user(spark, hand_dir, tmp_path):
+    root = str(tmp_path)
+    job = NewUserJob(spark=spark, registry_root=f"{root}/registry", output_path=f"{root}/out", rejects_path=f"{root}/rejects")
+    _stage(spark, f"{root}/landing", hand_log())
+    query = jobs.start_new_users_state_store(job, read_log_files(spark, f"{root}/landing"), f"{root}/ckpt", DRAIN)
+    query.awaitTermination()
+    assert [o.operatorName for o in query.lastProgress.stateOperators] == ["stateStoreSave"]
+    assert job.registry.batches().count() == len(registry_jobs.log_events(spark, hand_dir).select(*identity.IDENTITY).distinct().collect())
