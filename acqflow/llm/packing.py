@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
         self.letters = _byte_letters()
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
@@ -54,7 +57,7 @@ class WordTokenizer:
 
     def _tokens(self, part: str) -> bytes:
         written = part if part.isascii() else "".join(self.letters[b] for b in part.encode())
-        return np.array([t.id for t in self.tokenizer.model.tokenize(written)], dtype="<u4").tobytes()
+        return b"".join([self.id_bytes[t.id] for t in self.model.tokenize(written)])
 
     def _word(self, word: str) -> bytes:
         if _PLAIN.fullmatch(word) and "<|" not in word:
@@ -76,6 +79,12 @@ class WordTokenizer:
         return ids
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a worker process: its later tasks find it loaded, with the words seen so far."""
+    return WordTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int) -> DataFrame:
     """Documents (doc_id, text) as pieces of at most ``max_tokens`` token ids.
 
@@ -87,7 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens:
     names = ["doc_id", "piece", "start", "length", "token_ids"]
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = WordTokenizer(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
+        tokenizer, end = _tokenizer(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
         for batch in rows:
             out, size = [], 0
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):

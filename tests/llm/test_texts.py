@@ -22,6 +22,10 @@ def test_token_ids_equal_the_tokenizers_own():
         assert ours.ids(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
+def test_tasks_of_one_process_share_the_tokenizer():
+    assert packing._tokenizer(TOKENIZER) is packing._tokenizer(TOKENIZER)
+
+
 def test_packing_fills_sequences_without_gaps(spark):
     rows = packing.pack(packing.token_pieces(frame(spark), TOKENIZER, 1, 64), 64).collect()
     tokenizer, want = Tokenizer.from_file(TOKENIZER), Counter()
